@@ -32,6 +32,11 @@ def _ts(c: str) -> str:
             f"THEN try_strptime({c}, '%d/%m/%Y %H:%M') END")
 
 
+def parse_sql(kind: str, c: str) -> str:
+    """The DuckDB expression that converts raw text column ``c`` as silver does."""
+    return {"int": _int, "float": _float, "date": _date, "timestamp": _ts, "flag": _flag}[kind](c)
+
+
 def _flag(c: str) -> str:
     t = f"lower({_TRIM.format(c=c)})"
     return (f"CASE WHEN {t} IN ('true', 't', 'yes', 'y', '1') THEN true "
@@ -48,6 +53,7 @@ DURATION = "CAST(trunc((epoch({e}) - epoch({s})) / 60.0) AS INTEGER)"
 
 SILVER_CTES = f"""
 silver_trips AS ({_typed_trips('trips', False)}),
+silver_trips_landed AS ({_typed_trips('trips', True)}),
 silver_stations AS (
   SELECT station_id, name, {_float('latitude')} AS latitude, {_float('longitude')} AS longitude FROM stations),
 silver_riders AS (
