@@ -129,3 +129,7 @@ DIM_STATIONS_SQL = statement("SELECT * FROM dim_stations")
 DIM_RIDERS_SQL = statement("SELECT * FROM dim_riders")
 FACT_PAYMENTS_SQL = statement("SELECT * FROM fact_payments")
 FACT_TRIPS_SQL = statement("SELECT * FROM fact_trips")
+SILVER_TRIPS_LANDED_SQL = statement("SELECT * FROM silver_trips_landed")
+BUILD_GOLD_SQL = statement("\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}"
+    for t in ("dim_bikes", "dim_dates", "dim_times", "dim_stations", "dim_riders", "fact_payments", "fact_trips")))

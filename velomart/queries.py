@@ -171,3 +171,71 @@ def quarantine_bad_trips(spark: SparkSession, folder: str) -> DataFrame:
     from velomart.plans.silver import silver_trips as type_trips
 
     return analytics.tag_bad_trips(type_trips(raw(spark, folder, "trips"), keep_landed_at=True))
+
+
+# --- jobs that store tables (under a fresh folder of the shared checkpoint root)
+
+
+def _scratch_store(spark: SparkSession, name: str):
+    from velomart.session import scratch_path
+    from velomart.sources.tables import TableStore
+
+    return TableStore(spark, scratch_path(spark, name))
+
+
+def _store_silver(store, spark: SparkSession, folder: str) -> None:
+    from velomart.plans.pipeline import ENTITIES
+    from velomart.schemas import SILVER
+
+    for name in ENTITIES:
+        store.write(silver(spark, folder, name), "silver", name, SILVER[name])
+
+
+def build_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Type the raw exports into stored silver, then write the star: (table_name, rows)."""
+    from velomart.plans.pipeline import gold_counts
+
+    store = _scratch_store(spark, "warehouse")
+    _store_silver(store, spark, folder)
+    return gold_counts(store)
+
+
+def quarantine_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Write clean and quarantined trip records as two tables and return both, tagged."""
+    from velomart.plans.pipeline import write_quarantine
+
+    return write_quarantine(_scratch_store(spark, "quarantine"), quarantine_bad_trips(spark, folder))
+
+
+def _landing_windows(trips: DataFrame, parts: int):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    lo, hi = trips.agg(F.min("landed_at"), F.max("landed_at")).first()
+    step = (hi - lo) / parts
+    edges = [lo - dt.timedelta(microseconds=1)] + [lo + step * i for i in range(1, parts)] + [hi]
+    return list(zip(edges[:-1], edges[1:]))
+
+
+def upsert_silver_trips(spark: SparkSession, folder: str, batches: int = 6) -> DataFrame:
+    """Merge the trip records into a stored silver table in landed_at batches; the result."""
+    from velomart.plans.incremental import landed_between, upsert_batch
+
+    trips = raw(spark, folder, "trips")
+    store = _scratch_store(spark, "upsert")
+    out = None
+    for t0, t1 in _landing_windows(trips, batches):
+        out = upsert_batch(store, landed_between(trips, t0, t1))
+    return out
+
+
+def incremental_trip_load(spark: SparkSession, folder: str, windows: int = 6) -> DataFrame:
+    """Load consecutive landed_at windows covering the whole table; every record once."""
+    from velomart.plans.incremental import load_window, read_loaded
+
+    trips = raw(spark, folder, "trips")
+    store = _scratch_store(spark, "incremental")
+    for t0, t1 in _landing_windows(trips, windows):
+        load_window(store, trips, t0, t1)
+    return read_loaded(store)
