@@ -359,3 +359,45 @@ FROM silver_trips_landed""")
 
 TRIP_SURROGATE_KEYS_SQL = """
 SELECT row_number() OVER (ORDER BY trip_id) AS trip_key, trip_id FROM (SELECT DISTINCT trip_id FROM trips)"""
+
+
+def station_flow_rank(current: DataFrame) -> DataFrame:
+    """Link-analysis rank of stations in the trip flow graph (damping 0.85)."""
+    from velomart.operators.graph import flow_rank
+
+    t = current.where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
+    edges = t.groupBy(F.col("start_station_id").alias("src"), F.col("end_station_id").alias("dst")) \
+        .agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    return flow_rank(edges).select(F.col("node").alias("station_id"), "rank")
+
+
+def station_components(current: DataFrame) -> DataFrame:
+    """Connected networks of stations linked by trips in either direction."""
+    from velomart.operators.graph import connected_components
+
+    ends = current.select(F.col("start_station_id").alias("src"), F.col("end_station_id").alias("dst"))
+    linked = ends.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
+    alone = ends.select(F.explode(F.array("src", "dst")).alias("s")).where(F.col("s").isNotNull()) \
+        .select(F.col("s").alias("src"), F.col("s").alias("dst")).distinct()
+    comp = connected_components(linked.unionByName(alone))
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return comp.join(sizes, "component").select(
+        F.col("node").alias("station_id"), F.col("component").alias("component_id"), "component_size")
+
+
+STATION_COMPONENTS_SQL = statement("""
+SELECT node AS station_id, component AS component_id, count(*) OVER (PARTITION BY component) AS component_size
+FROM (SELECT node, min(reach) AS component FROM reach GROUP BY node)""", """
+links AS (
+  SELECT start_station_id AS a, end_station_id AS b FROM current_trips
+  WHERE start_station_id IS NOT NULL AND end_station_id IS NOT NULL
+  UNION SELECT end_station_id, start_station_id FROM current_trips
+  WHERE start_station_id IS NOT NULL AND end_station_id IS NOT NULL),
+nodes AS (
+  SELECT start_station_id AS node FROM current_trips WHERE start_station_id IS NOT NULL
+  UNION SELECT end_station_id FROM current_trips WHERE end_station_id IS NOT NULL),
+reach AS (
+  WITH RECURSIVE r(node, reach) AS (
+    SELECT node, node FROM nodes
+    UNION SELECT r.node, l.b FROM r JOIN links l ON r.reach = l.a)
+  SELECT * FROM r)""")

@@ -146,6 +146,8 @@ approx_distinct_riders_by_station = _current_job("approx_distinct_riders_by_stat
 approx_daily_active_riders = _current_job("approx_daily_active_riders")
 approx_duration_quantiles_by_station = _current_job("approx_duration_quantiles_by_station")
 approx_top_start_stations = _current_job("approx_top_start_stations")
+station_flow_rank = _current_job("station_flow_rank")
+station_components = _current_job("station_components")
 
 
 def rider_monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
