@@ -241,3 +241,32 @@ def incremental_trip_load(spark: SparkSession, folder: str, windows: int = 6) ->
     for t0, t1 in _landing_windows(trips, windows):
         load_window(store, trips, t0, t1)
     return read_loaded(store)
+
+
+# --- models
+
+
+def member_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Out-of-fold membership scores for every rider id (see ``plans.models``)."""
+    from velomart.plans.models import member_propensity
+
+    return member_propensity(silver(spark, folder, "riders"), current(spark, folder),
+                             silver(spark, folder, "payments"))
+
+
+def station_coordinate_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    from velomart.plans.models import station_zones
+
+    return station_zones(silver(spark, folder, "stations"))
+
+
+def trip_duration_model(spark: SparkSession, folder: str) -> DataFrame:
+    from velomart.plans.models import trip_length_model
+
+    return trip_length_model(current(spark, folder), silver(spark, folder, "riders"))
+
+
+def station_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from velomart.plans.models import station_demand_forecast as forecast
+
+    return forecast(analytics.station_hourly_starts(current(spark, folder)))
