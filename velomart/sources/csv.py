@@ -24,8 +24,9 @@ BATCH_ROWS = 20_000
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    """Headerless CSV under ``schema``; reader options pass through."""
-    opts = {"header": "false", "mode": "PERMISSIVE", **options}
+    """Headerless CSV under ``schema``, quotes escaped by doubling (RFC 4180); reader
+    options pass through."""
+    opts = {"header": "false", "mode": "PERMISSIVE", "escape": '"', **options}
     return spark.read.schema(schema).options(**opts).csv(path)
 
 
