@@ -58,6 +58,9 @@ def test_reports_stay_in_the_jvm_and_avoid_trip_payment_fanout(spark, sf001):
 
 
 def test_scans_read_only_needed_columns(spark, sf001):
-    plan = _plan(q.spend_by_year(spark, sf001))
+    from velomart.plans import reports
+    from velomart.plans.warehouse import star
+
+    plan = _plan(reports.spend_by_year(star(spark, sf001)))
     payments_scan = [line for line in plan.split("\n") if "payments.parquet" in line]
     assert payments_scan and all("payment_id" not in line for line in payments_scan)

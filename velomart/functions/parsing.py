@@ -28,9 +28,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space trimmed around numbers, dates and flags: the characters of Java's \s.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip_space(c: Column | str) -> Column:
-    """The text without leading and trailing white space (any Unicode-agnostic \\s)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """The text without leading and trailing white space (space, tab, line breaks, form feed)."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def parse_int32(c: Column | str) -> Column:

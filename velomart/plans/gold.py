@@ -32,8 +32,7 @@ def dim_bikes(trips: DataFrame) -> DataFrame:
 def dim_dates(trips: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per date seen as a trip start, trip end or payment date; not a full calendar."""
     seen = (
-        trips.select(F.to_date("started_at").alias("date"))
-        .union(trips.select(F.to_date("ended_at").alias("date")))
+        trips.select(F.explode(F.array(F.to_date("started_at"), F.to_date("ended_at"))).alias("date"))
         .union(payments.select(F.col("date")))
     )
     return dense_keys(seen, ["date"], "date_id")

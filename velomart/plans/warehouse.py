@@ -1,4 +1,10 @@
-"""Entry points that assemble silver and gold from the raw exports in one lazy plan."""
+"""Silver, current trips and the gold star from the raw exports.
+
+``silver``, ``current`` and ``star`` compose everything lazily into one plan per job.
+``stored_star`` and ``stored_current`` instead read a stored snapshot of the warehouse,
+built once per version of the exports (as the refresh job would leave it), so that
+many reports share one build and each report scans only the gold tables it needs.
+"""
 
 from __future__ import annotations
 
@@ -13,8 +19,11 @@ from velomart.plans.silver import (
     silver_stations,
     silver_trips,
 )
-from velomart.session import use_warehouse_conf
-from velomart.sources.raw import read_raw
+from velomart.plans.pipeline import build_gold
+from velomart.schemas import CURRENT_TRIPS, GOLD, SILVER
+from velomart.session import checkpoint_root, use_warehouse_conf
+from velomart.sources.raw import RAW_TABLES, read_raw
+from velomart.sources.tables import TableStore
 
 
 def raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +51,62 @@ def star(spark: SparkSession, folder: str) -> Star:
         silver(spark, folder, "trips"), silver(spark, folder, "stations"),
         silver(spark, folder, "riders"), silver(spark, folder, "payments"),
     )
+
+
+# ------------------------------------------------------------------ stored snapshots
+
+
+def _fingerprint(spark: SparkSession, folder: str) -> str:
+    """The Spark application plus size and modification time of the four raw exports.
+
+    A snapshot is shared by the jobs of one application and rebuilt by the next one or
+    whenever the exports change.
+    """
+    import hashlib
+
+    sc = spark.sparkContext
+    jvm = sc._jvm
+    parts = [sc.applicationId, folder.rstrip("/")]
+    for name in RAW_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+        summary = fs.getContentSummary(path)
+        parts.append(f"{name}:{summary.getLength()}:{summary.getFileCount()}:"
+                     f"{fs.getFileStatus(path).getModificationTime()}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
+
+def snapshot_store(spark: SparkSession, folder: str) -> TableStore:
+    """The warehouse tables of one snapshot of the raw exports, under the checkpoint root.
+
+    Built on first use, by writing silver from the raw exports and then gold (the
+    dimensions first, the facts keyed against them), and reused while the exports are
+    unchanged, within one Spark application.  Current trips are stored beside them.
+    """
+    use_warehouse_conf(spark)
+    root = f"{checkpoint_root(spark)}/warehouse-{_fingerprint(spark, folder)}"
+    store = TableStore(spark, root)
+    if not store.exists("gold", "fact_trips"):
+        for name in RAW_TABLES:
+            store.write(silver(spark, folder, name), "silver", name, SILVER[name])
+        build_gold(store)
+    if not store.exists("silver", "trips_current"):
+        store.write(current(spark, folder), "silver", "trips_current", CURRENT_TRIPS)
+    return store
+
+
+def stored_star(spark: SparkSession, folder: str) -> Star:
+    """The gold star of the raw exports in ``folder``, read from its stored snapshot."""
+    store = snapshot_store(spark, folder)
+    t = {name: store.read("gold", name) for name in GOLD}
+    return Star(**t)
+
+
+def stored_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Current trips of the raw exports in ``folder``, read from its stored snapshot."""
+    return snapshot_store(spark, folder).read("silver", "trips_current")
+
+
+def stored_silver(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A silver table of the raw exports in ``folder``, read from its stored snapshot."""
+    return snapshot_store(spark, folder).read("silver", name)

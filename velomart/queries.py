@@ -1,8 +1,10 @@
 """Ready-to-run jobs: each takes a Spark session and the folder holding the raw exports
 (``trips``, ``stations``, ``riders``, ``payments`` as Parquet) and returns a DataFrame.
 
-They chain the layers lazily from the raw exports (raw -> silver -> gold -> report), so
-Spark plans each job end to end: column pruning and filters reach the Parquet scans.
+Layer jobs (silver, current trips, gold tables) are planned end to end from the raw
+exports.  Reports and analytics read a stored snapshot of the warehouse built once per
+version of the exports (``plans.warehouse.snapshot_store``), as the refresh job leaves
+it, so a set of reports shares one build.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from velomart.plans import analytics, quality, reports
 from velomart.plans import gold as gold_plans
-from velomart.plans.warehouse import current, raw, silver, star
+from velomart.plans.warehouse import current, raw, silver, star, stored_current, stored_silver, stored_star
 from velomart.operators.keys import dense_keys_at_scale
 from velomart.sources.raw import RAW_TABLES
 
@@ -85,7 +87,7 @@ def trip_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def _report(name: str):
     def run(spark: SparkSession, folder: str) -> DataFrame:
-        return getattr(reports, name)(star(spark, folder))
+        return getattr(reports, name)(stored_star(spark, folder))
 
     run.__name__ = name
     run.__doc__ = getattr(reports, name).__doc__
@@ -114,7 +116,7 @@ star_integrity_report = _report("star_integrity_report")
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quality_report(star(spark, folder))
+    return quality.quality_report(stored_star(spark, folder))
 
 
 def validate_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +128,7 @@ def validate_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def _current_job(name: str):
     def run(spark: SparkSession, folder: str) -> DataFrame:
-        return getattr(analytics, name)(current(spark, folder))
+        return getattr(analytics, name)(stored_current(spark, folder))
 
     run.__name__ = name
     run.__doc__ = getattr(analytics, name).__doc__
@@ -151,7 +153,7 @@ station_components = _current_job("station_components")
 
 
 def rider_monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.rider_monthly_activity(current(spark, folder), silver(spark, folder, "payments"))
+    return analytics.rider_monthly_activity(stored_current(spark, folder), stored_silver(spark, folder, "payments"))
 
 
 def late_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,8 +252,8 @@ def member_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     """Out-of-fold membership scores for every rider id (see ``plans.models``)."""
     from velomart.plans.models import member_propensity
 
-    return member_propensity(silver(spark, folder, "riders"), current(spark, folder),
-                             silver(spark, folder, "payments"))
+    return member_propensity(stored_silver(spark, folder, "riders"), stored_current(spark, folder),
+                             stored_silver(spark, folder, "payments"))
 
 
 def station_coordinate_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,10 +265,10 @@ def station_coordinate_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def trip_duration_model(spark: SparkSession, folder: str) -> DataFrame:
     from velomart.plans.models import trip_length_model
 
-    return trip_length_model(current(spark, folder), silver(spark, folder, "riders"))
+    return trip_length_model(stored_current(spark, folder), stored_silver(spark, folder, "riders"))
 
 
 def station_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     from velomart.plans.models import station_demand_forecast as forecast
 
-    return forecast(analytics.station_hourly_starts(current(spark, folder)))
+    return forecast(analytics.station_hourly_starts(stored_current(spark, folder)))

@@ -7,11 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from velomart.schemas import BRONZE
 
 RAW_TABLES = ("trips", "stations", "riders", "payments")
+# Exports that grow with the data volume (the station list does not).
+SPREAD_TABLES = ("trips", "riders", "payments")
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The raw export ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """The raw export ``name`` stored as ``<folder>/<name>.parquet``.
+
+    An export written as one large row group scans in one task, whatever the cluster;
+    when the scan yields fewer partitions than the cluster has cores, its rows are
+    spread round-robin so that parsing and partial aggregation use every core.  Exports
+    of many files or row groups are read as they lie, with no extra shuffle.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores and name in SPREAD_TABLES:
+        return df.repartition(cores)
+    return df
 
 
 def read_raw_bronze(spark: SparkSession, folder: str, name: str) -> DataFrame:
