@@ -12,6 +12,7 @@ from velomart.operators.sessions import sessionize
 
 
 def test_parsers_accept_only_documented_layouts(spark):
+    # Made-up raw values for the test, in accepted and rejected layouts.
     df = spark.createDataFrame(
         [(" 10000001 ", "41.5", "2021-02-28", "01/02/2021 08:05", " YES "),
          ("12.0", "n/a", "1987-02-30", "2021-02-01 08:05:00", "unknown"),

@@ -1,7 +1,7 @@
 """Data-quality checks as DataFrames.
 
 Each check returns one row ``(subject, kind, observed, expected, passed)`` computed by
-an aggregate on the executors; only that row ever reaches the driver.  Checks union
+an aggregate on the executors; only that row ever reaches Spark's driver.  Checks union
 into one report that Spark evaluates as a single job, and a failing check never stops
 the others.
 """

@@ -4,7 +4,7 @@ Both iterate joins of a per-node table with the edge table, each step a shuffle
 nodes and edges only (never of the raw events they were aggregated from).  After every
 step the per-node table is stored with a reliable checkpoint, so plans and lineage
 stay one step deep and a lost executor recomputes at most one step.  Each step sends one or
-two numbers back to the driver (a convergence measure), never node or edge rows.
+two numbers back to Spark's driver (a convergence measure), never node or edge rows.
 """
 
 from __future__ import annotations

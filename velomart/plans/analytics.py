@@ -228,7 +228,7 @@ def approx_top_start_stations(current: DataFrame, share: float = 0.01) -> DataFr
     """Start stations holding at least ``share`` of all trips, with their trip counts.
 
     Counts are combined map-side, so the exchanged rows are one per station per task;
-    the threshold comes from a window over those totals, never from the driver.
+    the threshold comes from a window over those totals, never from Spark's driver.
     """
     t = current.where(F.col("start_station_id").isNotNull())
     counts = t.groupBy("start_station_id").agg(F.count(F.lit(1)).alias("approx_trips"))
