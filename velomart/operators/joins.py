@@ -47,3 +47,24 @@ def join_roles(fact: DataFrame, dim: DataFrame, dim_key: str, roles: dict[str, d
         side = dim.select(F.col(dim_key).alias(tag), *(F.col(a).alias(o) for a, o in attrs.items()))
         out = out.join(side, out[fact_col] == side[tag], "left").drop(tag)
     return out
+
+
+# Join keys standing in for NULL integer keys lie above every 32-bit and 64-bit-cast
+# integer id, so they never match; this many of them spread NULL rows over partitions.
+NULL_KEY_BASE = 1 << 40
+NULL_KEY_SPREAD = 4096
+
+
+def left_join_spread_nulls(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` ON left_key = right_key, for 32-bit integer keys.
+
+    A NULL key can never match, yet a shuffled join would send every such row to one
+    partition.  Here each NULL-key row joins on a stand-in key derived from a hash of
+    its columns, out of the range of real keys, so those rows spread over many tasks
+    and still come out unmatched.  ``right_key`` must not be a column of ``left``.
+    """
+    spread = F.lit(NULL_KEY_BASE) + F.pmod(F.xxhash64(*left.columns), F.lit(NULL_KEY_SPREAD))
+    lk = F.coalesce(F.col(left_key).cast("long"), spread)
+    l = left.withColumn("_join_key", lk)
+    r = right.withColumn("_join_key", F.col(right_key).cast("long")).drop(right_key)
+    return l.join(r, "_join_key", "left").drop("_join_key")

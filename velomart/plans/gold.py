@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velomart.functions import age_years, duration_minutes, time_of_day
-from velomart.operators.joins import broadcast_if_small, lookup_key
+from velomart.operators.joins import broadcast_if_small, left_join_spread_nulls, lookup_key
 from velomart.operators.keys import dense_keys
 from velomart.session import checkpoint_root
 
@@ -82,7 +82,7 @@ def fact_trips(trips: DataFrame, riders: DataFrame, bikes: DataFrame, dates: Dat
         duration_minutes("started_at", "ended_at").alias("trip_duration"),
     )
     born = riders.select(F.col("rider_id").alias("_rid"), "birthday")
-    out = base.join(born, base["rider_id"] == born["_rid"], "left").drop("_rid")
+    out = left_join_spread_nulls(base, born, "rider_id", "_rid")
     out = lookup_key(out, "rideable_type", bikes, "rideable_type", "bike_id", "bike_id")
     out = lookup_key(out, "_start_date", dates, "date", "date_id", "started_at_date_id")
     out = lookup_key(out, "_end_date", dates, "date", "date_id", "ended_at_date_id")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velomart.functions import age_years, weekday_name
-from velomart.operators.joins import broadcast_if_small
+from velomart.operators.joins import broadcast_if_small, left_join_spread_nulls
 from velomart.plans.gold import Star
 from velomart.plans.star_sql import statement
 
@@ -119,7 +119,7 @@ def duration_by_rider_age(star: Star) -> DataFrame:
 def _membership(df: DataFrame, star: Star) -> DataFrame:
     """Rows paired with every rider record of their id: adds ``is_member`` and weight ``_w``."""
     flags = _multiplicity(star.dim_riders, "rider_id", {"is_member": "is_member"})
-    out = df.join(flags, df["rider_id"] == flags["_rider_id"], "left").drop("_rider_id")
+    out = left_join_spread_nulls(df, flags, "rider_id", "_rider_id")
     return out.withColumn("_w", F.coalesce(F.col("_w_rider_id"), F.lit(1))).drop("_w_rider_id")
 
 
@@ -180,8 +180,8 @@ def spend_by_signup_age(star: Star) -> DataFrame:
         star.dim_riders.select("rider_id", age_years("birthday", "account_start_date").alias("age")),
         "rider_id", {"age": "age_at_account_start"},
     )
-    p = star.fact_payments.select("rider_id", "amount")
-    p = p.join(ages, p["rider_id"] == ages["_rider_id"], "left")
+    p = star.fact_payments.select("payment_id", "rider_id", "amount")
+    p = left_join_spread_nulls(p, ages, "rider_id", "_rider_id")
     w = F.coalesce(F.col("_w_rider_id"), F.lit(1))
     return p.groupBy("age_at_account_start") \
         .agg(F.sum(F.col("amount").cast("double") * w).alias("amount_spent_age")) \
@@ -316,9 +316,10 @@ def star_integrity_report(star: Star) -> DataFrame:
         aggs = [F.count(F.lit(1)).alias("fact_rows")]
         for i, (_, col, dim_name, dim_col) in enumerate(fks):
             counts = _rows_per_key(tables[dim_name], dim_col, f"_d{i}")
-            if dim_name != "dim_riders":
-                counts = F.broadcast(counts)
-            f = f.join(counts, f[col] == counts[f"_d{i}"], "left")
+            if dim_name == "dim_riders":
+                f = left_join_spread_nulls(f, counts, col, f"_d{i}")
+            else:
+                f = f.join(F.broadcast(counts), f[col] == counts[f"_d{i}"], "left")
             n = F.col(f"_d{i}_n")
             aggs += [
                 F.count_if(F.col(col).isNull()).alias(f"null_{i}"),
