@@ -120,3 +120,33 @@ def test_connected_components_match_union_find(spark):
         if ra != rb:
             parent[max(ra, rb)] = min(ra, rb)
     assert got == {v: min((u for u in parent if find(u) == find(v))) for v in parent}
+
+
+def test_cast_to_schema_is_positional_and_keeps_rows(spark):
+    from velomart.operators.schema import cast_to_schema
+    from velomart.schemas import SILVER
+
+    # Made-up station rows for the test.
+    df = spark.createDataFrame([("A", "x", " 41.5 ", "n/a"), ("B", None, "0", "-87.25")],
+                               "a string, b string, c string, d string")
+    out = cast_to_schema(df, SILVER["stations"])
+    assert out.columns == ["a", "b", "c", "d"]
+    assert [tuple(r) for r in out.orderBy("a").collect()] == [("A", "x", 41.5, None), ("B", None, 0.0, -87.25)]
+
+
+def test_bucket_ranges_default_takes_null(spark):
+    from velomart.functions import bucket_ranges
+
+    df = spark.createDataFrame([(1,), (5,), (9,), (12,), (None,)], "m int")
+    got = [r[0] for r in df.select(bucket_ranges(F.col("m"), [(1, 3, 1), (4, 6, 2), (7, 9, 3)], 4)).collect()]
+    assert got == [1, 2, 3, 4, 4]
+
+
+def test_null_keys_spread_and_stay_unmatched(spark):
+    from velomart.operators.joins import left_join_spread_nulls
+
+    left = spark.createDataFrame([(1, "a"), (None, "b"), (None, "c"), (2, "d"), (-1, "e")], "k int, v string")
+    right = spark.createDataFrame([(1, "one"), (1, "uno"), (-1, "minus")], "rk int, name string")
+    got = sorted((tuple(r) for r in left_join_spread_nulls(left, right, "k", "rk").collect()), key=str)
+    assert got == sorted([(1, "a", "one"), (1, "a", "uno"), (None, "b", None), (None, "c", None),
+                          (2, "d", None), (-1, "e", "minus")], key=str)

@@ -35,3 +35,8 @@ def hours_between(earlier: Column | str, later: Column | str) -> Column:
     """(later - earlier) in hours, as double, to the microsecond."""
     micros = F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))
     return micros / F.lit(3_600_000_000.0)
+
+
+def hour_of_day(time_text: Column | str) -> Column:
+    """Hour 0-23 of zero-padded HH:mm text (NULL for NULL)."""
+    return F.substring(_col(time_text), 1, 2).cast("int")

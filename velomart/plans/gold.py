@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from velomart.functions import age_years, duration_minutes, time_of_day
 from velomart.operators.joins import broadcast_if_small, left_join_spread_nulls, lookup_key
 from velomart.operators.keys import dense_keys
+from velomart.operators.schema import union_distinct
 from velomart.session import checkpoint_root
 
 
@@ -31,9 +32,9 @@ def dim_bikes(trips: DataFrame) -> DataFrame:
 
 def dim_dates(trips: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per date seen as a trip start, trip end or payment date; not a full calendar."""
-    seen = (
-        trips.select(F.explode(F.array(F.to_date("started_at"), F.to_date("ended_at"))).alias("date"))
-        .union(payments.select(F.col("date")))
+    seen = union_distinct(
+        trips.select(F.explode(F.array(F.to_date("started_at"), F.to_date("ended_at"))).alias("date")),
+        payments.select(F.col("date")),
     )
     return dense_keys(seen, ["date"], "date_id")
 

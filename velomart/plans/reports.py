@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velomart.functions import age_years, weekday_name
+from velomart.functions import age_years, bucket_ranges, hour_of_day, weekday_name
 from velomart.operators.joins import broadcast_if_small, left_join_spread_nulls
 from velomart.plans.gold import Star
 from velomart.plans.star_sql import statement
@@ -38,7 +38,7 @@ def _start_hours(df: DataFrame, star: Star) -> DataFrame:
     """Adds ``hour_of_day``: the hour of the HH:mm text behind ``started_at_time_id``."""
     times = F.broadcast(star.dim_times.select(
         F.col("time_id").alias("_stid"),
-        F.substring("time", 1, 2).cast("int").alias("hour_of_day"),
+        hour_of_day("time").alias("hour_of_day"),
     ))
     return df.join(times, df["started_at_time_id"] == times["_stid"], "left").drop("_stid")
 
@@ -152,12 +152,18 @@ def spend_by_month(star: Star) -> DataFrame:
         .orderBy(F.col("month").asc_nulls_first())
 
 
+# Calendar quarters by month; any other value, NULL included, falls in quarter 4.
+QUARTERS = [(1, 3, 1), (4, 6, 2), (7, 9, 3)]
+
+
 def quarter_of_month(month: Column) -> Column:
     """1 for months 1-3, 2 for 4-6, 3 for 7-9 and 4 for anything else, NULL included."""
-    return (
-        F.when(month.between(1, 3), 1).when(month.between(4, 6), 2)
-        .when(month.between(7, 9), 3).otherwise(4)
-    )
+    return bucket_ranges(month, QUARTERS, 4)
+
+
+def members_only(riders: DataFrame) -> DataFrame:
+    """Rider records whose membership flag is true (false and NULL are dropped)."""
+    return riders.where(F.col("is_member"))
 
 
 def spend_by_quarter(star: Star) -> DataFrame:
@@ -193,7 +199,7 @@ def spend_by_signup_age(star: Star) -> DataFrame:
 
 def _member_trips(star: Star) -> DataFrame:
     """Fact rows of member riders with ``_r``, the number of member records of the rider."""
-    members = star.dim_riders.where(F.col("is_member")).groupBy(F.col("rider_id").alias("_mid")) \
+    members = members_only(star.dim_riders).groupBy(F.col("rider_id").alias("_mid")) \
         .agg(F.count(F.lit(1)).alias("_r"))
     f = _start_dates(star).select("rider_id", "started_at_date_id", "start_date", "trip_duration")
     return f.join(members, f["rider_id"] == members["_mid"], "inner").drop("_mid")
