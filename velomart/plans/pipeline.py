@@ -7,6 +7,8 @@ running it again, and no stage ever reads a partly written table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,22 @@ SILVER_TYPERS = {
 }
 
 
+# Independent tables of one stage are written as concurrent Spark jobs, so that small
+# tables do not leave the cluster idle while they write one after another.
+PARALLEL_WRITES = 4
+
+
+def write_tables(store: TableStore, layer: str, tables: dict[str, DataFrame],
+                 schemas: dict[str, object] | None = None) -> dict[str, int]:
+    """Write each table as a new version concurrently; returns the stored row counts."""
+    def one(name: str) -> tuple[str, int]:
+        store.write(tables[name], layer, name, (schemas or {}).get(name))
+        return name, store.read(layer, name).count()
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        return dict(pool.map(one, list(tables)))
+
+
 def _counts(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     if len(rows[0]) == 2:
         return spark.createDataFrame(rows, "table_name string, rows bigint")
@@ -39,21 +57,15 @@ def land(spark: SparkSession, landing: dict[str, str], zipped: bool = False) ->
 def load_bronze(store: TableStore, landing: dict[str, str], zipped: bool = False) -> list[tuple[str, int]]:
     """Store the four landed exports unchanged as bronze; returns (table, rows) per table."""
     use_warehouse_conf(store.spark)
-    out = []
-    for name, df in land(store.spark, landing, zipped).items():
-        store.write(df, "bronze", name, BRONZE[name])
-        out.append((name, store.read("bronze", name).count()))
-    return out
+    counts = write_tables(store, "bronze", land(store.spark, landing, zipped), BRONZE)
+    return [(name, counts[name]) for name in ENTITIES]
 
 
 def load_silver(store: TableStore) -> list[tuple[str, int]]:
     """Type each bronze table into silver; returns (table, rows) per table."""
-    out = []
-    for name in ENTITIES:
-        typed = SILVER_TYPERS[name](store.read("bronze", name))
-        store.write(typed, "silver", name, SILVER[name])
-        out.append((name, store.read("silver", name).count()))
-    return out
+    typed = {name: SILVER_TYPERS[name](store.read("bronze", name)) for name in ENTITIES}
+    counts = write_tables(store, "silver", typed, SILVER)
+    return [(name, counts[name]) for name in ENTITIES]
 
 
 def build_gold(store: TableStore) -> list[tuple[str, int]]:
@@ -66,8 +78,7 @@ def build_gold(store: TableStore) -> list[tuple[str, int]]:
     s = {name: store.read("silver", name) for name in ENTITIES}
     lazy = build_star(s["trips"], s["stations"], s["riders"], s["payments"])
     dims = ("dim_bikes", "dim_dates", "dim_times", "dim_stations", "dim_riders")
-    for name in dims:
-        store.write(lazy.tables()[name], "gold", name, GOLD[name])
+    counts = write_tables(store, "gold", {name: lazy.tables()[name] for name in dims}, GOLD)
     stored = {name: store.read("gold", name) for name in dims}
     from velomart.operators.joins import broadcast_if_small
     from velomart.plans.gold import fact_payments, fact_trips
@@ -77,9 +88,8 @@ def build_gold(store: TableStore) -> list[tuple[str, int]]:
         "fact_payments": fact_payments(s["payments"], dates),
         "fact_trips": fact_trips(s["trips"], s["riders"], bikes, dates, times),
     }
-    for name, df in facts.items():
-        store.write(df, "gold", name, GOLD[name])
-    return [(name, store.read("gold", name).count()) for name in (*dims, *facts)]
+    counts.update(write_tables(store, "gold", facts, GOLD))
+    return [(name, counts[name]) for name in (*dims, *facts)]
 
 
 def refresh_warehouse(store: TableStore, landing: dict[str, str], zipped: bool = False) -> DataFrame:

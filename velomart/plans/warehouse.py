@@ -19,7 +19,7 @@ from velomart.plans.silver import (
     silver_stations,
     silver_trips,
 )
-from velomart.plans.pipeline import build_gold
+from velomart.plans.pipeline import build_gold, write_tables
 from velomart.schemas import CURRENT_TRIPS, GOLD, SILVER
 from velomart.session import checkpoint_root, use_warehouse_conf
 from velomart.sources.raw import RAW_TABLES, read_raw
@@ -87,11 +87,10 @@ def snapshot_store(spark: SparkSession, folder: str) -> TableStore:
     root = f"{checkpoint_root(spark)}/warehouse-{_fingerprint(spark, folder)}"
     store = TableStore(spark, root)
     if not store.exists("gold", "fact_trips"):
-        for name in RAW_TABLES:
-            store.write(silver(spark, folder, name), "silver", name, SILVER[name])
+        tables = {name: silver(spark, folder, name) for name in RAW_TABLES}
+        tables["trips_current"] = current(spark, folder)
+        write_tables(store, "silver", tables, {**SILVER, "trips_current": CURRENT_TRIPS})
         build_gold(store)
-    if not store.exists("silver", "trips_current"):
-        store.write(current(spark, folder), "silver", "trips_current", CURRENT_TRIPS)
     return store
 
 

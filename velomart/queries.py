@@ -188,11 +188,10 @@ def _scratch_store(spark: SparkSession, name: str):
 
 
 def _store_silver(store, spark: SparkSession, folder: str) -> None:
-    from velomart.plans.pipeline import ENTITIES
+    from velomart.plans.pipeline import ENTITIES, write_tables
     from velomart.schemas import SILVER
 
-    for name in ENTITIES:
-        store.write(silver(spark, folder, name), "silver", name, SILVER[name])
+    write_tables(store, "silver", {name: silver(spark, folder, name) for name in ENTITIES}, SILVER)
 
 
 def build_gold(spark: SparkSession, folder: str) -> DataFrame:
