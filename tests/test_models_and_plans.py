@@ -10,7 +10,7 @@ def test_member_scores_rank_members_above_casual_riders_out_of_fold(spark, data_
     scores = q.member_propensity_model(spark, folder)
     ids = silver(spark, folder, "riders").where(F.col("rider_id").isNotNull()).select("rider_id").distinct()
     assert scores.count() == ids.count() == scores.select("rider_id").distinct().count()
-    labelled = scores.where("labelled").join(membership_labels(silver(spark, folder, "riders")), "rider_id")
+    labelled = scores.join(membership_labels(silver(spark, folder, "riders")), "rider_id")
     assert area_under_roc(labelled, "label", "member_score").first()[0] >= 0.70
     assert scores.where((F.col("member_score") < 0) | (F.col("member_score") > 1)).count() == 0
 

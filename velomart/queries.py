@@ -251,8 +251,9 @@ def member_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     """Out-of-fold membership scores for every rider id (see ``plans.models``)."""
     from velomart.plans.models import member_propensity
 
-    return member_propensity(stored_silver(spark, folder, "riders"), stored_current(spark, folder),
-                             stored_silver(spark, folder, "payments"))
+    scores = member_propensity(stored_silver(spark, folder, "riders"), stored_current(spark, folder),
+                               stored_silver(spark, folder, "payments"))
+    return scores.select("rider_id", "member_score")
 
 
 def station_coordinate_clusters(spark: SparkSession, folder: str) -> DataFrame:
