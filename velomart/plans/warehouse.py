@@ -86,26 +86,39 @@ def snapshot_store(spark: SparkSession, folder: str) -> TableStore:
     use_warehouse_conf(spark)
     root = f"{checkpoint_root(spark)}/warehouse-{_fingerprint(spark, folder)}"
     store = TableStore(spark, root)
+    if root in _OPENED:
+        return store
     if not store.exists("gold", "fact_trips"):
         tables = {name: silver(spark, folder, name) for name in RAW_TABLES}
         tables["trips_current"] = current(spark, folder)
         write_tables(store, "silver", tables, {**SILVER, "trips_current": CURRENT_TRIPS})
         build_gold(store)
+    _OPENED.setdefault(root, {})
     return store
 
 
+# Snapshot tables already opened in this Python process, by snapshot root.
+_OPENED: dict[str, dict[tuple[str, str], DataFrame]] = {}
+
+
+def _snapshot_table(spark: SparkSession, folder: str, layer: str, name: str) -> DataFrame:
+    store = snapshot_store(spark, folder)
+    opened = _OPENED.setdefault(store.root, {})
+    if (layer, name) not in opened:
+        opened[(layer, name)] = store.read(layer, name)
+    return opened[(layer, name)]
+
+
 def stored_star(spark: SparkSession, folder: str) -> Star:
     """The gold star of the raw exports in ``folder``, read from its stored snapshot."""
-    store = snapshot_store(spark, folder)
-    t = {name: store.read("gold", name) for name in GOLD}
-    return Star(**t)
+    return Star(**{name: _snapshot_table(spark, folder, "gold", name) for name in GOLD})
 
 
 def stored_current(spark: SparkSession, folder: str) -> DataFrame:
     """Current trips of the raw exports in ``folder``, read from its stored snapshot."""
-    return snapshot_store(spark, folder).read("silver", "trips_current")
+    return _snapshot_table(spark, folder, "silver", "trips_current")
 
 
 def stored_silver(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A silver table of the raw exports in ``folder``, read from its stored snapshot."""
-    return snapshot_store(spark, folder).read("silver", name)
+    return _snapshot_table(spark, folder, "silver", name)

@@ -33,13 +33,17 @@ def use_warehouse_conf(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
-    The cluster names it in ``spark.checkpoint.dir``; only when that is unset (a local
-    session, as in tests) is a fresh folder under the system temporary directory used.
+    The cluster names it in ``spark.checkpoint.dir``.  Only a local-mode session (as in
+    tests) without that setting gets a fresh folder under the system temporary
+    directory; any other session must name a folder all executors share.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     local = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"velomart-ckpt-{uuid.uuid4().hex[:12]}")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
