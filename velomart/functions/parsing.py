@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 # white space removed (the timestamp layout is matched as it stands).
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 DAY_FIRST_TIMESTAMP_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$"
 DAY_FIRST_TIMESTAMP_FORMAT = "dd/MM/yyyy HH:mm"
@@ -43,10 +44,11 @@ def parse_int32(c: Column | str) -> Column:
     return F.when(s.rlike(INT_PATTERN), s.try_cast("int"))
 
 
-def parse_float32(c: Column | str) -> Column:
-    """A plain decimal number (optional sign, fraction and exponent) as the nearest float."""
+def parse_float32(c: Column | str, exponent: bool = True) -> Column:
+    """A decimal number (optional sign and fraction; an exponent unless ``exponent`` is
+    False) as the nearest 32-bit float."""
     s = strip_space(c)
-    return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("float"))
+    return F.when(s.rlike(DECIMAL_PATTERN if exponent else PLAIN_DECIMAL_PATTERN), s.try_cast("float"))
 
 
 def parse_iso_date(c: Column | str) -> Column:

@@ -69,6 +69,11 @@ def quality_report(star: Star) -> DataFrame:
     return union_checks(checks)
 
 
+def parse_plain_decimal(c):
+    """Payment amounts: a decimal number without exponent, as in silver payments."""
+    return parse_float32(c, exponent=False)
+
+
 # How each raw column is converted in silver; None keeps the text.
 RAW_CONVERSIONS = {
     "trips": {
@@ -81,7 +86,7 @@ RAW_CONVERSIONS = {
         "rider_id": parse_int32, "first": None, "last": None, "address": None, "birthday": parse_iso_date,
         "account_start": parse_iso_date, "account_end": parse_iso_date, "is_member": parse_flag,
     },
-    "payments": {"payment_id": parse_int32, "date": parse_iso_date, "amount": parse_float32,
+    "payments": {"payment_id": parse_int32, "date": parse_iso_date, "amount": parse_plain_decimal,
                  "rider_id": parse_int32},
 }
 
@@ -126,6 +131,7 @@ def _profile_sql(table: str, column: str, kind: str | None) -> str:
 # Silver conversion kind of each converted raw column, for the reference SQL.
 _SQL_KINDS = {
     parse_day_first_timestamp: "timestamp", parse_int32: "int", parse_float32: "float",
+    parse_plain_decimal: "plain_float",
     parse_iso_date: "date", parse_flag: "flag",
 }
 

@@ -58,11 +58,12 @@ def silver_riders(bronze: DataFrame) -> DataFrame:
 
 
 def silver_payments(bronze: DataFrame) -> DataFrame:
-    """Ids to int, the ISO date to a date, the amount to a 32-bit float (refunds stay negative)."""
+    """Ids to int, the ISO date to a date, the plain decimal amount to a 32-bit float
+    (refunds stay negative; '$9' and '9,00' become NULL)."""
     return bronze.select(
         parse_int32("payment_id").alias("payment_id"),
         parse_iso_date("date").alias("date"),
-        parse_float32("amount").alias("amount"),
+        parse_float32("amount", exponent=False).alias("amount"),
         parse_int32("rider_id").alias("rider_id"),
     )
 

@@ -22,6 +22,11 @@ def _float(c: str) -> str:
             f"THEN try_cast({t} AS FLOAT) END")
 
 
+def _plain_float(c: str) -> str:
+    t = _TRIM.format(c=c)
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+([.][0-9]+)?') THEN try_cast({t} AS FLOAT) END"
+
+
 def _date(c: str) -> str:
     t = _TRIM.format(c=c)
     return f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_cast({t} AS DATE) END"
@@ -34,7 +39,9 @@ def _ts(c: str) -> str:
 
 def parse_sql(kind: str, c: str) -> str:
     """The DuckDB expression that converts raw text column ``c`` as silver does."""
-    return {"int": _int, "float": _float, "date": _date, "timestamp": _ts, "flag": _flag}[kind](c)
+    kinds = {"int": _int, "float": _float, "plain_float": _plain_float, "date": _date, "timestamp": _ts,
+             "flag": _flag}
+    return kinds[kind](c)
 
 
 def _flag(c: str) -> str:
@@ -61,7 +68,7 @@ silver_riders AS (
          {_date('account_start')} AS account_start, {_date('account_end')} AS account_end,
          {_flag('is_member')} AS is_member FROM riders),
 silver_payments AS (
-  SELECT {_int('payment_id')} AS payment_id, {_date('date')} AS date, {_float('amount')} AS amount,
+  SELECT {_int('payment_id')} AS payment_id, {_date('date')} AS date, {_plain_float('amount')} AS amount,
          {_int('rider_id')} AS rider_id FROM payments),
 current_raw AS (
   SELECT * FROM trips QUALIFY row_number() OVER (
