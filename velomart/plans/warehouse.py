@@ -86,10 +86,12 @@ def snapshot_store(spark: SparkSession, folder: str) -> TableStore:
     use_warehouse_conf(spark)
     root = f"{checkpoint_root(spark)}/warehouse-{_fingerprint(spark, folder)}"
     store = TableStore(spark, root)
-    if root in _OPENED:
-        return store
-    if not store.exists("gold", "fact_trips"):
-        tables = {name: silver(spark, folder, name) for name in RAW_TABLES}
+    complete = root in _OPENED and store.exists("gold", "fact_trips")
+    complete = complete or (all(store.exists("gold", n) for n in GOLD)
+                            and all(store.exists("silver", n) for n in (*RAW_TABLES, "trips_current")))
+    if not complete:
+        _OPENED.pop(root, None)
+        tables: dict[str, DataFrame] = {name: silver(spark, folder, name) for name in RAW_TABLES}
         tables["trips_current"] = current(spark, folder)
         write_tables(store, "silver", tables, {**SILVER, "trips_current": CURRENT_TRIPS})
         build_gold(store)
