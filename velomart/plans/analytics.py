@@ -401,3 +401,44 @@ reach AS (
     SELECT node, node FROM nodes
     UNION SELECT r.node, l.b FROM r JOIN links l ON r.reach = l.a)
   SELECT * FROM r)""")
+
+
+def trip_resend_summary(raw_trips: DataFrame) -> DataFrame:
+    """Trip ids received more than once: how many records and distinct records, the
+    first and last arrival, the hours between them, and which raw fields changed.
+
+    One grouped aggregate over the raw records (map-side combined), no window.
+    """
+    fields = ["rideable_type", "started_at", "ended_at", "start_station_id", "end_station_id", "rider_id"]
+    exact = raw_trips.groupBy("trip_id", *fields).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("landed_at").alias("_first"), F.max("landed_at").alias("_last"))
+
+    def changed(c: str):
+        present = F.count(c)
+        return (F.min(c) != F.max(c)) | ((present > 0) & (present < F.count(F.lit(1))))
+
+    per_id = exact.groupBy("trip_id").agg(
+        F.sum("_n").alias("records"), F.count(F.lit(1)).alias("distinct_records"),
+        F.min("_first").alias("first_landed_at"), F.max("_last").alias("last_landed_at"),
+        *(F.coalesce(changed(c), F.lit(False)).alias(f"{c}_changed") for c in ("ended_at", "started_at",
+                                                                                  "start_station_id",
+                                                                                  "end_station_id", "rider_id")))
+    return per_id.where(F.col("records") >= 2).select(
+        "trip_id", "records", "distinct_records", "first_landed_at", "last_landed_at",
+        hours_between("first_landed_at", "last_landed_at").alias("hours_between_arrivals"),
+        "ended_at_changed", "started_at_changed", "start_station_id_changed", "end_station_id_changed",
+        "rider_id_changed")
+
+
+TRIP_RESEND_SUMMARY_SQL = statement("""
+SELECT trip_id, count(*) AS records,
+       (SELECT count(*) FROM (SELECT DISTINCT rideable_type, started_at, ended_at, start_station_id, end_station_id,
+                                     rider_id FROM trips q WHERE q.trip_id = t.trip_id)) AS distinct_records,
+       min(landed_at AT TIME ZONE 'UTC') AS first_landed_at, max(landed_at AT TIME ZONE 'UTC') AS last_landed_at,
+       (epoch_us(max(landed_at)) - epoch_us(min(landed_at))) / 3600000000.0 AS hours_between_arrivals,
+       count(DISTINCT coalesce(ended_at, chr(0))) > 1 AS ended_at_changed,
+       count(DISTINCT coalesce(started_at, chr(0))) > 1 AS started_at_changed,
+       count(DISTINCT coalesce(start_station_id, chr(0))) > 1 AS start_station_id_changed,
+       count(DISTINCT coalesce(end_station_id, chr(0))) > 1 AS end_station_id_changed,
+       count(DISTINCT coalesce(rider_id, chr(0))) > 1 AS rider_id_changed
+FROM trips t GROUP BY trip_id HAVING count(*) >= 2""")

@@ -162,6 +162,10 @@ def late_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.late_arrivals_report(type_trips(raw(spark, folder, "trips"), keep_landed_at=True))
 
 
+def trip_resend_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.trip_resend_summary(raw(spark, folder, "trips"))
+
+
 def payment_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.payment_conflicts(silver(spark, folder, "payments"))
 
