@@ -93,9 +93,12 @@ class CurrentTripsStep:
 def station_hour_aggregate() -> DeltaAggregate:
     """Trips started per (station, clock hour)."""
     def project(t: DataFrame) -> DataFrame:
-        return t.select("start_station_id", F.date_trunc("hour", "started_at").alias("window_start"))
+        hour = F.window("started_at", "1 hour")
+        return t.where(F.col("started_at").isNotNull()).select(
+            "start_station_id", hour.start.alias("window_start"), hour.end.alias("window_end"))
 
-    return DeltaAggregate("station_hourly_counts", ["start_station_id", "window_start"], project, "trips")
+    return DeltaAggregate("station_hourly_counts", ["start_station_id", "window_start", "window_end"], project,
+                          "trips")
 
 
 def rider_day_aggregate() -> DeltaAggregate:
@@ -126,8 +129,7 @@ def read_silver_state(store: TableStore, state: str = "trips_current") -> DataFr
 
 def read_station_hourly_counts(store: TableStore) -> DataFrame:
     counts = store.read(STATE_LAYER, "station_hourly_counts")
-    return counts.select("start_station_id", "window_start",
-                         (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "trips")
+    return counts.select("start_station_id", "window_start", "window_end", "trips")
 
 
 def read_rider_daily_minutes(store: TableStore) -> DataFrame:
