@@ -61,3 +61,18 @@ SELECT trip_id, ended_at, landed_at, (epoch_us(landed_at) - epoch_us(ended_at))
 FROM silver_trips_landed
 WHERE ended_at IS NOT NULL AND (epoch_us(landed_at) - epoch_us(ended_at)) / 3600000000.0 > 24""")
     assert_same_rows(spark.read.parquet(sink), sql, sf001)
+
+
+def test_an_epoch_rewrites_only_the_months_it_touches(spark, sf001, tmp_path):
+    trips = read_raw(spark, sf001, "trips").select(*RAW_TRIP_COLUMNS)
+    store = TableStore(spark, str(tmp_path / "store"))
+    step = streams.CurrentTripsStep(store)
+    step(trips, 0)
+    months_before = streams._parts(store, "trips_current", None)
+    one = trips.where(F.col("started_at").rlike(r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$")).orderBy("trip_id").limit(1)
+    step(one, 1)
+    months_after = streams._parts(store, "trips_current", None)
+    assert months_after.keys() == months_before.keys()
+    changed = [m for m in months_after if months_after[m] != months_before[m]]
+    assert len(changed) == 1
+    assert_same_rows(streams.read_silver_state(store), CURRENT_TRIPS_SQL, sf001)
