@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from oracle import assert_same_rows
-from velomart.plans.incremental import RAW_TRIP_COLUMNS
+from velomart.plans.incremental import RAW_TRIP_COLUMNS, list_month_parts
 from velomart.plans.star_sql import CURRENT_TRIPS_SQL, statement
 from velomart.sources.raw import read_raw
 from velomart.sources.tables import TableStore
@@ -68,10 +68,10 @@ def test_an_epoch_rewrites_only_the_months_it_touches(spark, sf001, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
     step = streams.CurrentTripsStep(store)
     step(trips, 0)
-    months_before = streams._parts(store, "trips_current", None)
+    months_before = list_month_parts(store, streams.STATE_LAYER, "trips_current")
     one = trips.where(F.col("started_at").rlike(r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$")).orderBy("trip_id").limit(1)
     step(one, 1)
-    months_after = streams._parts(store, "trips_current", None)
+    months_after = list_month_parts(store, streams.STATE_LAYER, "trips_current")
     assert months_after.keys() == months_before.keys()
     changed = [m for m in months_after if months_after[m] != months_before[m]]
     assert len(changed) == 1

@@ -9,12 +9,8 @@ sums) are updated from those deltas, so a correction retracts the trip's earlier
 contribution and a record of any lateness still reaches its hour or day: nothing is
 dropped by a watermark.
 
-The state is split into month parts by each record's start month (the month of its
-raw ``started_at``; one part for records without one), each part a versioned table.
-An epoch reads only ``trip_id`` and ``started_at`` of the whole state, to find the
-parts holding earlier versions of its trips, and rewrites only those parts and the
-parts its new records fall in, so a batch of recent records and their corrections
-rewrites a few months, not the whole history.
+The state is kept in start-month parts (see ``merge_into_month_parts``), so an epoch
+rewrites only the months that hold its trips.
 
 Exactly once: every table version written by epoch ``e`` is tagged ``e`` and built only
 from versions tagged below ``e``.  When Spark replays an epoch after a failure, the
@@ -25,20 +21,17 @@ failure, and progress itself lives in the query's checkpoint.
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomart.functions import duration_minutes, hours_between, parse_day_first_timestamp
-from velomart.plans.incremental import RAW_TRIP_COLUMNS, merge_trips, typed
+from velomart.functions import duration_minutes, hours_between
+from velomart.plans.incremental import merge_into_month_parts, read_month_parts, typed
 from velomart.plans.silver import silver_trips
 from velomart.sources.tables import TableStore
 
 STATE_LAYER = "stream"
-PARALLEL_PART_WRITES = 8
 
 
 @dataclass
@@ -71,34 +64,6 @@ class DeltaAggregate:
         return out.where(F.col(self.count_column) != 0)
 
 
-def state_part(started_at_text: Column | str) -> Column:
-    """Name of the state part of a raw record: ``m_yyyy-MM`` of its start, else ``m_none``."""
-    month = F.date_format(parse_day_first_timestamp(started_at_text), "yyyy-MM")
-    return F.concat(F.lit("m_"), F.coalesce(month, F.lit("none")))
-
-
-def _parts(store: TableStore, state: str, before: int | None) -> dict[str, str]:
-    """Newest complete version (below ``before``) of every part of a partitioned state."""
-    hpath, fs = store._fs(store.path(STATE_LAYER, state))
-    if not fs.exists(hpath):
-        return {}
-    found = {}
-    for status in fs.listStatus(hpath):
-        part = status.getPath().getName()
-        if status.isDirectory() and part.startswith("m_"):
-            version = store.current_version(STATE_LAYER, f"{state}/{part}", before)
-            if version:
-                found[part] = version
-    return found
-
-
-def read_state(store: TableStore, state: str = "trips_current", before: int | None = None,
-               parts: set[str] | None = None) -> DataFrame | None:
-    """Raw current-trip records of the state (only ``parts`` if given), or None if empty."""
-    paths = [v for p, v in sorted(_parts(store, state, before).items()) if parts is None or p in parts]
-    return store.spark.read.format(store.fmt).load(paths) if paths else None
-
-
 class CurrentTripsStep:
     """The ``foreachBatch`` function that maintains current trips and delta aggregates."""
 
@@ -109,44 +74,14 @@ class CurrentTripsStep:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         store, tag = self.store, epoch_id + 1
-        incoming = merge_trips(None, batch).persist(StorageLevel.MEMORY_AND_DISK)
-        touched = incoming.select("trip_id")
-        stored = _parts(store, self.state, before=tag)
-        # Parts are named by calendar month, so these distinct lists stay small.
-        affected = {r[0] for r in incoming.select(state_part("started_at")).distinct().collect()}
-        replaced = None
-        if stored:
-            holders = store.spark.read.format(store.fmt).load(list(stored.values())) \
-                .select("trip_id", "started_at").join(touched, "trip_id", "left_semi")
-            affected |= {r[0] for r in holders.select(state_part("started_at")).distinct().collect()}
-            prev = read_state(store, self.state, before=tag, parts=affected)
-            if prev is not None:
-                replaced = prev.join(touched, "trip_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
-        winners = merge_trips(replaced, incoming).withColumn("_part", state_part("started_at")) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            def rewrite(part: str) -> None:
-                rows = winners.where(F.col("_part") == part).select(*RAW_TRIP_COLUMNS)
-                if part in stored:
-                    kept = store.spark.read.format(store.fmt).load(stored[part]) \
-                        .join(touched, "trip_id", "left_anti").select(*RAW_TRIP_COLUMNS)
-                    rows = kept.unionByName(rows)
-                store.write(rows, STATE_LAYER, f"{self.state}/{part}", tag=tag)
-
-            # Parts are independent, so they are written as concurrent Spark jobs.
-            with ThreadPoolExecutor(max_workers=PARALLEL_PART_WRITES) as pool:
-                list(pool.map(rewrite, sorted(affected)))
+        with merge_into_month_parts(store, STATE_LAYER, self.state, batch, tag) as (winners, replaced):
             for agg in self.aggregates:
-                deltas = agg.delta(typed(winners.select(*RAW_TRIP_COLUMNS)), +1)
+                deltas = agg.delta(typed(winners), +1)
                 if replaced is not None:
                     deltas = deltas.unionByName(agg.delta(typed(replaced), -1))
                 before = store.read(STATE_LAYER, agg.name, before=tag) \
                     if store.exists(STATE_LAYER, agg.name, before=tag) else None
                 store.write(agg.fold(before, deltas), STATE_LAYER, agg.name, tag=tag)
-        finally:
-            for cached in (incoming, replaced, winners):
-                if cached is not None:
-                    cached.unpersist()
 
 
 def station_hour_aggregate() -> DeltaAggregate:
@@ -183,7 +118,7 @@ def run_current_trips(spark: SparkSession, source: DataFrame, store: TableStore,
 
 def read_silver_state(store: TableStore, state: str = "trips_current") -> DataFrame:
     """Silver view of the streamed current trips (one row per trip id)."""
-    current = read_state(store, state)
+    current = read_month_parts(store, STATE_LAYER, state)
     if current is None:
         raise FileNotFoundError(f"stream state {state} has no complete part under {store.root}")
     return typed(current)
