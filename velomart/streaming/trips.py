@@ -9,8 +9,9 @@ sums) are updated from those deltas, so a correction retracts the trip's earlier
 contribution and a record of any lateness still reaches its hour or day: nothing is
 dropped by a watermark.
 
-The state is kept in start-month parts (see ``merge_into_month_parts``), so an epoch
-rewrites only the months that hold its trips.
+The state is kept in start-month parts (see ``merge_into_month_parts``) and each
+aggregate in month parts of its time key, so an epoch rewrites only the months that
+hold its trips and their deltas.
 
 Exactly once: every table version written by epoch ``e`` is tagged ``e`` and built only
 from versions tagged below ``e``.  When Spark replays an epoch after a failure, the
@@ -21,13 +22,21 @@ failure, and progress itself lives in the query's checkpoint.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velomart.functions import duration_minutes, hours_between
-from velomart.plans.incremental import merge_into_month_parts, read_month_parts, typed
+from velomart.plans.incremental import (
+    PARALLEL_PART_WRITES,
+    list_month_parts,
+    merge_into_month_parts,
+    read_month_parts,
+    typed,
+)
 from velomart.plans.silver import silver_trips
 from velomart.sources.tables import TableStore
 
@@ -39,13 +48,16 @@ class DeltaAggregate:
     """A linear aggregate maintained from signed deltas.
 
     ``project`` maps silver trips to (keys..., measures...) rows; rows with a NULL key
-    are left out.  Groups whose ``count_column`` falls to 0 disappear.
+    are left out.  Groups whose ``count_column`` falls to 0 disappear.  The stored
+    aggregate is split into month parts by the key ``month_key`` (a date or time), and
+    an epoch rewrites only the months its deltas fall in.
     """
 
     name: str
     keys: list[str]
     project: Callable[[DataFrame], DataFrame]
     count_column: str
+    month_key: str
     sums: list[str] = field(default_factory=list)
 
     def delta(self, rows: DataFrame, sign: int) -> DataFrame:
@@ -63,6 +75,25 @@ class DeltaAggregate:
             F.sum(self.count_column).alias(self.count_column), *(F.sum(s).alias(s) for s in self.sums))
         return out.where(F.col(self.count_column) != 0)
 
+    def apply(self, store: TableStore, deltas: DataFrame, tag: int) -> None:
+        """Fold ``deltas`` into the stored month parts they touch, as versions tagged ``tag``."""
+        deltas = deltas.withColumn("_part", F.concat(F.lit("m_"), F.date_format(self.month_key, "yyyy-MM"))) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # One name per calendar month, so this list stays small.
+            months = sorted(r[0] for r in deltas.select("_part").distinct().collect())
+            stored = list_month_parts(store, STATE_LAYER, self.name, before=tag)
+
+            def rewrite(part: str) -> None:
+                previous = store.spark.read.format(store.fmt).load(stored[part]) if part in stored else None
+                mine = deltas.where(F.col("_part") == part).drop("_part")
+                store.write(self.fold(previous, mine), STATE_LAYER, f"{self.name}/{part}", tag=tag)
+
+            with ThreadPoolExecutor(max_workers=PARALLEL_PART_WRITES) as pool:
+                list(pool.map(rewrite, months))
+        finally:
+            deltas.unpersist()
+
 
 class CurrentTripsStep:
     """The ``foreachBatch`` function that maintains current trips and delta aggregates."""
@@ -79,9 +110,7 @@ class CurrentTripsStep:
                 deltas = agg.delta(typed(winners), +1)
                 if replaced is not None:
                     deltas = deltas.unionByName(agg.delta(typed(replaced), -1))
-                before = store.read(STATE_LAYER, agg.name, before=tag) \
-                    if store.exists(STATE_LAYER, agg.name, before=tag) else None
-                store.write(agg.fold(before, deltas), STATE_LAYER, agg.name, tag=tag)
+                agg.apply(store, deltas, tag)
 
 
 def station_hour_aggregate() -> DeltaAggregate:
@@ -92,7 +121,7 @@ def station_hour_aggregate() -> DeltaAggregate:
             "start_station_id", hour.start.alias("window_start"), hour.end.alias("window_end"))
 
     return DeltaAggregate("station_hourly_counts", ["start_station_id", "window_start", "window_end"], project,
-                          "trips")
+                          "trips", month_key="window_start")
 
 
 def rider_day_aggregate() -> DeltaAggregate:
@@ -101,7 +130,8 @@ def rider_day_aggregate() -> DeltaAggregate:
         return t.select("rider_id", F.to_date("started_at").alias("ride_date"),
                         duration_minutes("started_at", "ended_at").alias("minutes"))
 
-    return DeltaAggregate("rider_daily_minutes", ["rider_id", "ride_date"], project, "trips", ["minutes"])
+    return DeltaAggregate("rider_daily_minutes", ["rider_id", "ride_date"], project, "trips",
+                          month_key="ride_date", sums=["minutes"])
 
 
 def run_current_trips(spark: SparkSession, source: DataFrame, store: TableStore, checkpoint: str,
@@ -116,21 +146,24 @@ def run_current_trips(spark: SparkSession, source: DataFrame, store: TableStore,
     return query
 
 
+def _read_parts(store: TableStore, name: str) -> DataFrame:
+    rows = read_month_parts(store, STATE_LAYER, name)
+    if rows is None:
+        raise FileNotFoundError(f"stream table {name} has no complete part under {store.root}")
+    return rows
+
+
 def read_silver_state(store: TableStore, state: str = "trips_current") -> DataFrame:
     """Silver view of the streamed current trips (one row per trip id)."""
-    current = read_month_parts(store, STATE_LAYER, state)
-    if current is None:
-        raise FileNotFoundError(f"stream state {state} has no complete part under {store.root}")
-    return typed(current)
+    return typed(_read_parts(store, state))
 
 
 def read_station_hourly_counts(store: TableStore) -> DataFrame:
-    counts = store.read(STATE_LAYER, "station_hourly_counts")
-    return counts.select("start_station_id", "window_start", "window_end", "trips")
+    return _read_parts(store, "station_hourly_counts").select("start_station_id", "window_start", "window_end", "trips")
 
 
 def read_rider_daily_minutes(store: TableStore) -> DataFrame:
-    return store.read(STATE_LAYER, "rider_daily_minutes").select("rider_id", "ride_date", "trips", "minutes")
+    return _read_parts(store, "rider_daily_minutes").select("rider_id", "ride_date", "trips", "minutes")
 
 
 def late_trip_alerts(raw_stream: DataFrame, late_hours: float = 24.0) -> DataFrame:
