@@ -66,13 +66,18 @@ WHERE ended_at IS NOT NULL AND (epoch_us(landed_at) - epoch_us(ended_at)) / 3600
 def test_an_epoch_rewrites_only_the_months_it_touches(spark, sf001, tmp_path):
     trips = read_raw(spark, sf001, "trips").select(*RAW_TRIP_COLUMNS)
     store = TableStore(spark, str(tmp_path / "store"))
-    step = streams.CurrentTripsStep(store)
+    step = streams.CurrentTripsStep(store, [streams.station_hour_aggregate()])
     step(trips, 0)
     months_before = list_month_parts(store, streams.STATE_LAYER, "trips_current")
+    counts_before = list_month_parts(store, streams.STATE_LAYER, "station_hourly_counts")
     one = trips.where(F.col("started_at").rlike(r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$")).orderBy("trip_id").limit(1)
     step(one, 1)
     months_after = list_month_parts(store, streams.STATE_LAYER, "trips_current")
     assert months_after.keys() == months_before.keys()
     changed = [m for m in months_after if months_after[m] != months_before[m]]
     assert len(changed) == 1
+    counts_after = list_month_parts(store, streams.STATE_LAYER, "station_hourly_counts")
+    assert counts_after.keys() == counts_before.keys()
+    assert len([m for m in counts_after if counts_after[m] != counts_before[m]]) <= 1
     assert_same_rows(streams.read_silver_state(store), CURRENT_TRIPS_SQL, sf001)
+    assert_same_rows(streams.read_station_hourly_counts(store), HOURLY_SQL, sf001)
