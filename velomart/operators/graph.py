@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from velomart.operators.joins import BROADCAST_ROW_LIMIT
 from velomart.session import checkpoint_root
 
-def flow_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 1000) -> DataFrame:
+def flow_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
     """Stationary rank of a weighted directed graph (PageRank with uniform teleport).
 
     ``edges``: (src, dst, weight) with positive weights, self loops allowed.  Returns
@@ -43,7 +43,7 @@ def flow_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_i
 
     ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
     dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    for _ in range(max_iter):
+    while True:
         r = ranks.select(F.col("node").alias("src"), "rank")
         contrib = norm.join(F.broadcast(r) if small else r, "src").groupBy("dst") \
             .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
@@ -60,26 +60,31 @@ def flow_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_i
     return ranks.select("node", "rank")
 
 
-def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """Undirected connected components by minimum-label propagation.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Undirected connected components of (src, dst) edges, NULLs excluded.
 
-    ``edges``: (src, dst), NULLs excluded.  Returns (node, component), where component
-    is the smallest node id of the component.  Each step gives every node the least
-    label among itself and its neighbours; it stops when no label changes.
+    Returns (node, component), where component is the smallest node id of the
+    component.  Every step rewires the neighbours of each node to the smallest of them,
+    first the larger neighbours, then the smaller ones, so that a component shrinks to
+    a star around its smallest node in a number of steps that grows with the logarithm
+    of its size.  It ends when a step leaves the edges as they were.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    und = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
-        .where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
+    checkpoint_root(edges.sparkSession)
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_iter):
-        offered = und.join(labels, und["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
-        best = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        joined = best.join(labels.select("node", F.col("label").alias("_old")), "node")
-        joined = joined.checkpoint(eager=True)
-        changed = joined.where(F.col("label") != F.col("_old")).count()
-        labels = joined.select("node", "label")
-        if changed == 0:
+    links = edges.select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")) \
+        .where("a != b").distinct().checkpoint(eager=True)
+    before = None
+    while True:
+        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        nearest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        larger = both.where("b > a").join(nearest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        smallest = larger.groupBy("a").agg(F.min("b").alias("m"))
+        smaller = larger.join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        links = smaller.union(smallest.select("a", F.col("m").alias("b"))).where("a != b").distinct() \
+            .checkpoint(eager=True)
+        now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if now == before:
             break
-    return labels.select("node", F.col("label").alias("component"))
+        before = now
+    return nodes.join(links, nodes["node"] == links["a"], "left") \
+        .select("node", F.coalesce("b", "node").alias("component"))

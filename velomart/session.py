@@ -9,7 +9,6 @@ hold far more on real data).
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,23 +30,20 @@ def use_warehouse_conf(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and staged tables.
+    """The shared folder for checkpoints and staged tables, set for ``checkpoint()`` too.
 
-    The cluster names it in ``spark.checkpoint.dir``.  Only a local-mode session (as in
-    tests) without that setting gets a fresh folder under the system temporary
-    directory; any other session must name a folder all executors share.
+    The cluster names it in ``spark.checkpoint.dir``.  A session without that setting
+    keeps the checkpoint folder it already has, or else gets a new one under the
+    warehouse folder, which every executor can reach.
     """
+    context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
-    local = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"velomart-ckpt-{uuid.uuid4().hex[:12]}")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    root = configured or context.getCheckpointDir()
+    if root is None:
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints-{uuid.uuid4().hex[:12]}"
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
