@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velomart.operators.joins import BROADCAST_ROW_LIMIT
 from velomart.session import checkpoint_root
 
+
 def flow_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
     """Stationary rank of a weighted directed graph (PageRank with uniform teleport).
 
@@ -25,8 +25,7 @@ def flow_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> Da
     Each step is one stored checkpoint of the new rank table and one small aggregate
     (its L1 change and the mass sitting on nodes without out edges, spread in the next
     step).  The edge table is hash-partitioned by destination once, so summing the
-    incoming contributions needs no shuffle; the rank table (one row per node) is
-    broadcast to it when it is within the broadcast bound.
+    incoming contributions needs no shuffle.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -39,13 +38,12 @@ def flow_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> Da
         .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
     nodes = nodes.repartition(parts, "node").checkpoint(eager=True)
     n = nodes.count()
-    small = n <= BROADCAST_ROW_LIMIT
 
     ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
     dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     while True:
         r = ranks.select(F.col("node").alias("src"), "rank")
-        contrib = norm.join(F.broadcast(r) if small else r, "src").groupBy("dst") \
+        contrib = norm.join(r, "src").groupBy("dst") \
             .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
         spread = (1.0 - damping + damping * dangling) / n
         new = nodes.join(contrib, nodes["node"] == contrib["dst"], "left").select(

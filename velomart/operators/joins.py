@@ -1,30 +1,10 @@
-"""Joins of facts to dimensions.
-
-Dimensions are broadcast only behind a row-count check; above the bound the join falls
-back to Spark's shuffled plans (with adaptive skew handling).  A dimension used in two
-roles (start and end) is joined once per role on a projection renamed for that role, so
-the plan never contains an ambiguous self-join.
-"""
+"""Joins of facts to dimensions, left to Spark's choice of plan by measured size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(dim)`` when it has at most ``max_rows`` rows, else ``dim`` unchanged.
-
-    Runs one count, so pass a stored or cheaply recomputed table.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
 def lookup_key(fact: DataFrame, value: str, dim: DataFrame, dim_value: str, dim_key: str,
                key_as: str) -> DataFrame:
     """Add ``key_as``: the key of the dimension row whose ``dim_value`` equals ``fact[value]``.
@@ -35,20 +15,6 @@ def lookup_key(fact: DataFrame, value: str, dim: DataFrame, dim_value: str, dim_
     return fact.join(lookup, fact[value] == lookup[f"_{key_as}_v"], "left").drop(f"_{key_as}_v")
 
 
-def join_roles(fact: DataFrame, dim: DataFrame, dim_key: str, roles: dict[str, dict[str, str]]) -> DataFrame:
-    """Left-join ``dim`` once per role.
-
-    ``roles`` maps a fact column to ``{dim_column: output_name}``; unmatched rows keep
-    NULL attributes, and a dimension key present k times multiplies the row k times.
-    """
-    out = fact
-    for fact_col, attrs in roles.items():
-        tag = f"_k_{fact_col}"
-        side = dim.select(F.col(dim_key).alias(tag), *(F.col(a).alias(o) for a, o in attrs.items()))
-        out = out.join(side, out[fact_col] == side[tag], "left").drop(tag)
-    return out
-
-
 # Join keys standing in for NULL integer keys lie above every 32-bit and 64-bit-cast
 # integer id, so they never match; this many of them spread NULL rows over partitions.
 NULL_KEY_BASE = 1 << 40

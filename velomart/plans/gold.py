@@ -19,10 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velomart.functions import age_years, duration_minutes, time_of_day
-from velomart.operators.joins import broadcast_if_small, left_join_spread_nulls, lookup_key
+from velomart.operators.joins import left_join_spread_nulls, lookup_key
 from velomart.operators.keys import dense_keys
 from velomart.operators.schema import union_distinct
-from velomart.session import checkpoint_root
 
 
 def dim_bikes(trips: DataFrame) -> DataFrame:
@@ -117,26 +116,11 @@ class Star:
         }
 
 
-def build_star(trips: DataFrame, stations: DataFrame, riders: DataFrame, payments: DataFrame,
-               materialize_dimensions: bool = False) -> Star:
-    """The star from the four silver tables, lazily.
-
-    With ``materialize_dimensions`` the three keyed dimensions are computed once
-    (reliable checkpoint) and broadcast to the fact joins behind a row-count check;
-    otherwise they stay inline in one plan and are broadcast on their static bounds.
-    """
-    bikes = dim_bikes(trips)
-    dates = dim_dates(trips, payments)
-    times = dim_times(trips)
-    if materialize_dimensions:
-        checkpoint_root(trips.sparkSession)
-        bikes, dates, times = (d.checkpoint(eager=True) for d in (bikes, dates, times))
-        bikes, dates, times = (broadcast_if_small(d) for d in (bikes, dates, times))
-    else:
-        # Size bounds that hold whatever the data volume: at most 1,441 times of day and
-        # one date per calendar day of four-digit years; bike types are a category of a
-        # few values (numbering them already runs on one partition).
-        bikes, dates, times = (F.broadcast(d) for d in (bikes, dates, times))
+def build_star(trips: DataFrame, stations: DataFrame, riders: DataFrame, payments: DataFrame) -> Star:
+    """The star from the four silver tables, lazily."""
+    # At most 1,441 times of day and one date per calendar day, whatever the data volume;
+    # bike types are free text, so Spark decides by their size.
+    bikes, dates, times = dim_bikes(trips), F.broadcast(dim_dates(trips, payments)), F.broadcast(dim_times(trips))
     return Star(
         dim_bikes=bikes,
         dim_dates=dates,

@@ -147,13 +147,17 @@ def _window_tag(t1: dt.datetime) -> int:
 
 def load_window(store: TableStore, raw_trips: DataFrame, t0: dt.datetime, t1: dt.datetime,
                 name: str = "trips_incremental") -> bool:
-    """Append the silver rows of records landed in (t0, t1] as part ``t0_t1``.
+    """Append the silver rows of records landed in (t0, t1] that no earlier load has stored.
 
-    Returns False, loading nothing, when that window was already committed.
+    A load starts at the high-water mark where that lies behind ``t0``.  Returns False,
+    loading nothing, when the mark has reached ``t1``.
     """
-    part = f"{name}/{_window_tag(t0)}_{_window_tag(t1)}"
-    if store.exists("silver", part):
+    mark = high_water_mark(store, name)
+    if mark is not None and mark >= _window_tag(t1):
         return False
+    if mark is not None and mark > _window_tag(t0):
+        t0 = dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=mark)
+    part = f"{name}/{_window_tag(t0)}_{_window_tag(t1)}"
     store.write(typed(landed_between(raw_trips, t0, t1)), "silver", part, tag=_window_tag(t1))
     return True
 

@@ -80,10 +80,9 @@ def build_gold(store: TableStore) -> list[tuple[str, int]]:
     dims = ("dim_bikes", "dim_dates", "dim_times", "dim_stations", "dim_riders")
     counts = write_tables(store, "gold", {name: lazy.tables()[name] for name in dims}, GOLD)
     stored = {name: store.read("gold", name) for name in dims}
-    from velomart.operators.joins import broadcast_if_small
     from velomart.plans.gold import fact_payments, fact_trips
 
-    bikes, dates, times = (broadcast_if_small(stored[n]) for n in ("dim_bikes", "dim_dates", "dim_times"))
+    bikes, dates, times = (stored[n] for n in ("dim_bikes", "dim_dates", "dim_times"))
     facts = {
         "fact_payments": fact_payments(s["payments"], dates),
         "fact_trips": fact_trips(s["trips"], s["riders"], bikes, dates, times),

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velomart.functions import age_years, bucket_ranges, hour_of_day, weekday_name
-from velomart.operators.joins import broadcast_if_small, left_join_spread_nulls
+from velomart.operators.joins import left_join_spread_nulls
 from velomart.plans.gold import Star
 from velomart.plans.star_sql import statement
 
@@ -86,12 +86,12 @@ def _station_roles(star: Star, named: str) -> DataFrame:
     id; the weight of a (row, name) is the number of such pairings.
     """
     other = "end" if named == "start" else "start"
-    stations = broadcast_if_small(star.dim_stations.select("station_id", "name"))
+    stations = star.dim_stations.select("station_id", "name")
     names = _multiplicity(stations, "station_id", {"name": f"{named}_station_name"})
     counts = _rows_per_key(stations, "station_id", "_other")
     f = star.fact_trips.select(f"{named}_station_id", f"{other}_station_id", "trip_duration")
-    f = f.join(F.broadcast(names), f[f"{named}_station_id"] == names["_station_id"], "left")
-    f = f.join(F.broadcast(counts), f[f"{other}_station_id"] == counts["_other"], "left")
+    f = f.join(names, f[f"{named}_station_id"] == names["_station_id"], "left")
+    f = f.join(counts, f[f"{other}_station_id"] == counts["_other"], "left")
     weight = F.coalesce(F.col("_w_station_id"), F.lit(1)) * F.coalesce(F.col("_other_n"), F.lit(1))
     return f.select(f"{named}_station_name", "trip_duration", weight.alias("_w"))
 
@@ -124,9 +124,16 @@ def _membership(df: DataFrame, star: Star) -> DataFrame:
 
 
 def duration_by_membership(star: Star) -> DataFrame:
-    """Mean trip minutes for members, casual riders and unknown (NULL) membership."""
-    f = _membership(star.fact_trips.select("rider_id", "trip_duration"), star)
-    return f.groupBy("is_member").agg(_weighted_mean("trip_duration", "_w"))
+    """Mean trip minutes for members, casual riders and unknown (NULL) membership.
+
+    Trips are summed per rider before they meet the rider records, so a frequent or NULL
+    rider id is one row in the join.
+    """
+    by_rider = star.fact_trips.groupBy("rider_id").agg(
+        F.sum("trip_duration").alias("_minutes"), F.count("trip_duration").alias("_trips"))
+    f = _membership(by_rider, star)
+    mean = F.try_divide(F.sum(F.col("_minutes") * F.col("_w")), F.sum(F.col("_trips") * F.col("_w")))
+    return f.groupBy("is_member").agg(mean.cast("double").alias("average_trip_duration"))
 
 
 # ------------------------------------------------------------------------- spend reports
@@ -325,7 +332,7 @@ def star_integrity_report(star: Star) -> DataFrame:
             if dim_name == "dim_riders":
                 f = left_join_spread_nulls(f, counts, col, f"_d{i}")
             else:
-                f = f.join(F.broadcast(counts), f[col] == counts[f"_d{i}"], "left")
+                f = f.join(counts, f[col] == counts[f"_d{i}"], "left")
             n = F.col(f"_d{i}_n")
             aggs += [
                 F.count_if(F.col(col).isNull()).alias(f"null_{i}"),

@@ -1,14 +1,12 @@
-"""Silver, current trips and the gold star from the raw exports.
+"""Silver, current trips and the gold star of a folder of raw exports, or of a stored warehouse.
 
-``silver``, ``current`` and ``star`` compose everything lazily into one plan per job.
-``stored_star`` and ``stored_current`` instead read a stored snapshot of the warehouse,
-built once per version of the exports (as the refresh job would leave it), so that
-many reports share one build and each report scans only the gold tables it needs.
+``silver``, ``current`` and ``star`` compose everything lazily, so a job reads only the
+exports and columns that its result needs.  ``open_star`` reads the gold tables that a
+refresh has stored, which spares many reports the work of keying the facts again.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 
 from velomart.plans.gold import Star, build_star
@@ -19,10 +17,9 @@ from velomart.plans.silver import (
     silver_stations,
     silver_trips,
 )
-from velomart.plans.pipeline import build_gold, write_tables
-from velomart.schemas import CURRENT_TRIPS, GOLD, SILVER
-from velomart.session import checkpoint_root, use_warehouse_conf
-from velomart.sources.raw import RAW_TABLES, read_raw
+from velomart.schemas import GOLD
+from velomart.session import use_warehouse_conf
+from velomart.sources.raw import read_raw
 from velomart.sources.tables import TableStore
 
 
@@ -53,74 +50,6 @@ def star(spark: SparkSession, folder: str) -> Star:
     )
 
 
-# ------------------------------------------------------------------ stored snapshots
-
-
-def _fingerprint(spark: SparkSession, folder: str) -> str:
-    """The Spark application plus size and modification time of the four raw exports.
-
-    A snapshot is shared by the jobs of one application and rebuilt by the next one or
-    whenever the exports change.
-    """
-    import hashlib
-
-    sc = spark.sparkContext
-    jvm = sc._jvm
-    parts = [sc.applicationId, folder.rstrip("/")]
-    for name in RAW_TABLES:
-        path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
-        fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
-        summary = fs.getContentSummary(path)
-        parts.append(f"{name}:{summary.getLength()}:{summary.getFileCount()}:"
-                     f"{fs.getFileStatus(path).getModificationTime()}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
-
-
-def snapshot_store(spark: SparkSession, folder: str) -> TableStore:
-    """The warehouse tables of one snapshot of the raw exports, under the checkpoint root.
-
-    Built on first use, by writing silver from the raw exports and then gold (the
-    dimensions first, the facts keyed against them), and reused while the exports are
-    unchanged, within one Spark application.  Current trips are stored beside them.
-    """
-    use_warehouse_conf(spark)
-    root = f"{checkpoint_root(spark)}/warehouse-{_fingerprint(spark, folder)}"
-    store = TableStore(spark, root)
-    complete = root in _OPENED and store.exists("gold", "fact_trips")
-    complete = complete or (all(store.exists("gold", n) for n in GOLD)
-                            and all(store.exists("silver", n) for n in (*RAW_TABLES, "trips_current")))
-    if not complete:
-        _OPENED.pop(root, None)
-        tables: dict[str, DataFrame] = {name: silver(spark, folder, name) for name in RAW_TABLES}
-        tables["trips_current"] = current(spark, folder)
-        write_tables(store, "silver", tables, {**SILVER, "trips_current": CURRENT_TRIPS})
-        build_gold(store)
-    _OPENED.setdefault(root, {})
-    return store
-
-
-# Snapshot tables already opened in this Python process, by snapshot root.
-_OPENED: dict[str, dict[tuple[str, str], DataFrame]] = {}
-
-
-def _snapshot_table(spark: SparkSession, folder: str, layer: str, name: str) -> DataFrame:
-    store = snapshot_store(spark, folder)
-    opened = _OPENED.setdefault(store.root, {})
-    if (layer, name) not in opened:
-        opened[(layer, name)] = store.read(layer, name)
-    return opened[(layer, name)]
-
-
-def stored_star(spark: SparkSession, folder: str) -> Star:
-    """The gold star of the raw exports in ``folder``, read from its stored snapshot."""
-    return Star(**{name: _snapshot_table(spark, folder, "gold", name) for name in GOLD})
-
-
-def stored_current(spark: SparkSession, folder: str) -> DataFrame:
-    """Current trips of the raw exports in ``folder``, read from its stored snapshot."""
-    return _snapshot_table(spark, folder, "silver", "trips_current")
-
-
-def stored_silver(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A silver table of the raw exports in ``folder``, read from its stored snapshot."""
-    return _snapshot_table(spark, folder, "silver", name)
+def open_star(store: TableStore) -> Star:
+    """The gold star that a refresh left in ``store``."""
+    return Star(**{name: store.read("gold", name) for name in GOLD})

@@ -1,10 +1,9 @@
 """Ready-to-run jobs: each takes a Spark session and the folder holding the raw exports
 (``trips``, ``stations``, ``riders``, ``payments`` as Parquet) and returns a DataFrame.
 
-Layer jobs (silver, current trips, gold tables) are planned end to end from the raw
-exports.  Reports and analytics read a stored snapshot of the warehouse built once per
-version of the exports (``plans.warehouse.snapshot_store``), as the refresh job leaves
-it, so a set of reports shares one build.
+Every job is planned end to end from the raw exports and reads only what it needs.  To
+run many reports over one build, refresh a warehouse and pass its star
+(``plans.warehouse.open_star``) to the functions of ``plans.reports``.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from velomart.plans import analytics, quality, reports
 from velomart.plans import gold as gold_plans
-from velomart.plans.warehouse import current, raw, silver, star, stored_current, stored_silver, stored_star
+from velomart.plans.warehouse import current, raw, silver, star
 from velomart.operators.keys import dense_keys_at_scale
 from velomart.sources.raw import RAW_TABLES
 
@@ -21,20 +20,32 @@ from velomart.sources.raw import RAW_TABLES
 # --- silver and current rows
 
 
+def _stored_silver(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    from velomart.schemas import SILVER
+
+    store = _scratch_store(spark, "silver")
+    store.write(silver(spark, folder, name), "silver", name, SILVER[name])
+    return store.read("silver", name)
+
+
 def silver_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return silver(spark, folder, "trips")
+    """Store the typed trips in a silver table, replacing earlier rows; the table."""
+    return _stored_silver(spark, folder, "trips")
 
 
 def silver_stations(spark: SparkSession, folder: str) -> DataFrame:
-    return silver(spark, folder, "stations")
+    """Store the typed stations in a silver table, replacing earlier rows; the table."""
+    return _stored_silver(spark, folder, "stations")
 
 
 def silver_riders(spark: SparkSession, folder: str) -> DataFrame:
-    return silver(spark, folder, "riders")
+    """Store the typed riders in a silver table, replacing earlier rows; the table."""
+    return _stored_silver(spark, folder, "riders")
 
 
 def silver_payments(spark: SparkSession, folder: str) -> DataFrame:
-    return silver(spark, folder, "payments")
+    """Store the typed payments in a silver table, replacing earlier rows; the table."""
+    return _stored_silver(spark, folder, "payments")
 
 
 def dedupe_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +98,7 @@ def trip_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def _report(name: str):
     def run(spark: SparkSession, folder: str) -> DataFrame:
-        return getattr(reports, name)(stored_star(spark, folder))
+        return getattr(reports, name)(star(spark, folder))
 
     run.__name__ = name
     run.__doc__ = getattr(reports, name).__doc__
@@ -116,7 +127,7 @@ star_integrity_report = _report("star_integrity_report")
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quality_report(stored_star(spark, folder))
+    return quality.quality_report(star(spark, folder))
 
 
 def validate_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,7 +139,7 @@ def validate_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def _current_job(name: str):
     def run(spark: SparkSession, folder: str) -> DataFrame:
-        return getattr(analytics, name)(stored_current(spark, folder))
+        return getattr(analytics, name)(current(spark, folder))
 
     run.__name__ = name
     run.__doc__ = getattr(analytics, name).__doc__
@@ -153,7 +164,7 @@ station_components = _current_job("station_components")
 
 
 def rider_monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.rider_monthly_activity(stored_current(spark, folder), stored_silver(spark, folder, "payments"))
+    return analytics.rider_monthly_activity(current(spark, folder), silver(spark, folder, "payments"))
 
 
 def late_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,8 +266,8 @@ def member_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     """Out-of-fold membership scores for every rider id (see ``plans.models``)."""
     from velomart.plans.models import member_propensity
 
-    scores = member_propensity(stored_silver(spark, folder, "riders"), stored_current(spark, folder),
-                               stored_silver(spark, folder, "payments"))
+    scores = member_propensity(silver(spark, folder, "riders"), current(spark, folder),
+                               silver(spark, folder, "payments"))
     return scores.select("rider_id", "member_score")
 
 
@@ -269,10 +280,10 @@ def station_coordinate_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def trip_duration_model(spark: SparkSession, folder: str) -> DataFrame:
     from velomart.plans.models import trip_length_model
 
-    return trip_length_model(stored_current(spark, folder), stored_silver(spark, folder, "riders"))
+    return trip_length_model(current(spark, folder), silver(spark, folder, "riders"))
 
 
 def station_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     from velomart.plans.models import station_demand_forecast as forecast
 
-    return forecast(analytics.station_hourly_starts(stored_current(spark, folder)))
+    return forecast(analytics.station_hourly_starts(current(spark, folder)))
