@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velomart.llm import queries
-from velomart.llm.bpe import decode_texts, encode_texts
+from velomart.llm.bpe import with_token_ids
 from velomart.llm.language import UNKNOWN, held_out, learn_languages, with_language
 from velomart.llm.mixing import mix_sources
 from velomart.llm.near_duplicates import similar_documents
@@ -46,8 +46,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every text, and whether they decode to the text again."""
-    path = queries.tokenizer_path()
-    coded = decode_texts(encode_texts(docs, path), path)
+    coded = with_token_ids(docs, queries.tokenizer_path())
     return coded.select("doc_id", "lang", "source", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from velomart.llm import queries
-from velomart.llm.bpe import ByteBpe, encoding_digest
+from velomart.llm.bpe import ByteBpe, decode_ids, encoding_digest, with_token_ids
 from velomart.llm.language import language_report
 from velomart.llm.mixing import mix_sources
 from velomart.llm.revisits import resolve_revisits
@@ -81,3 +81,9 @@ def test_stages_take_an_empty_corpus(spark, odd):
     docs = spark.read.parquet(os.path.join(odd, "documents.parquet")).limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, odd).count() == 0
+
+
+def test_packed_ids_decode_again(spark):
+    path = queries.tokenizer_path()
+    coded = with_token_ids(spark.createDataFrame([("a <|endoftext|> é",), (None,)], "text string"), path)
+    assert [r.back for r in decode_ids(coded.drop("decoded"), path, text="back").collect()] == ["a <|endoftext|> é", ""]

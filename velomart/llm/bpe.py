@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from velomart.llm.batches import of_texts
+
 #: Up to here all of Unicode's versions agree; texts with later characters are cut into words by the library itself.
 _AGREED = 0x24F
 
@@ -124,32 +126,35 @@ def _coder(name: str) -> ByteBpe:
         return ByteBpe(file.read())
 
 
-def encode_texts(docs: DataFrame, model_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """``docs`` with the token ids of every whole text, packed as little-endian unsigned 32-bit integers.
+def with_token_ids(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
+    """``docs`` with ``token_ids``, the ids of every whole text, and ``decoded``, the text they stand for.
 
     ``model_path`` names a byte-level BPE file of the tokenizers library; special tokens
-    in a text get their ids.  Null and empty texts have no ids.  Rows are encoded one by
-    one, so repeated rows, null ids and further columns make no difference; a column
-    already named ``ids`` is replaced.
+    in a text get their ids.  Ids are packed as little-endian unsigned 32-bit integers.
+    Null and empty texts have no ids and decode to an empty text.  Rows are encoded one
+    by one, so repeated rows, null ids and further columns make no difference; columns of
+    the two names are replaced.
     """
     name = _sent(docs, model_path)
 
-    def encode(texts: pa.Array) -> pa.Array:
+    def code(texts: pa.Array) -> pa.Array:
         coder = _coder(name)
-        return pa.array([coder.encode(x.as_py() or "") for x in texts], pa.binary())
+        ids = [coder.encode(x.as_py() or "") for x in texts]
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(coder.decode, ids), pa.string())], ["ids", "text"])
 
-    return docs.withColumn(ids, F.arrow_udf(encode, "binary")(text))
+    coded = of_texts(docs).withColumn("_coded", F.arrow_udf(code, "struct<ids:binary,text:string>")(text))
+    return coded.withColumn("token_ids", F.col("_coded.ids")).withColumn("decoded", F.col("_coded.text")).drop("_coded")
 
 
-def decode_texts(docs: DataFrame, model_path: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
-    """``docs`` with the text that packed token ids stand for; null ids have a null text."""
-    name = _sent(docs, model_path)
+def decode_ids(table: DataFrame, model_path: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
+    """``table`` with the text that packed token ids stand for; null ids have a null text."""
+    name = _sent(table, model_path)
 
     def decode(packed: pa.Array) -> pa.Array:
         coder = _coder(name)
         return pa.array([None if x.as_py() is None else coder.decode(x.as_py()) for x in packed], pa.string())
 
-    return docs.withColumn(text, F.arrow_udf(decode, "string")(ids))
+    return of_texts(table).withColumn(text, F.arrow_udf(decode, "string")(ids))
 
 
 def _sent(docs: DataFrame, model_path: str) -> str:
@@ -160,7 +165,6 @@ def _sent(docs: DataFrame, model_path: str) -> str:
 
 def encoding_digest(docs: DataFrame, model_path: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the text decoded from them."""
-    coded = decode_texts(encode_texts(docs.select("doc_id", "text"), model_path), model_path)
-    return coded.select(
+    return with_token_ids(docs.select("doc_id", "text"), model_path).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from velomart.llm.batches import of_texts
+
 #: Components of a vector, and letters in an n-gram.
 DIMENSIONS, LETTERS = 512, 3
 #: Letter vectors; the first stands for all that is no letter, a to z have their own, and others share the rest by code point.
@@ -104,7 +106,7 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang") ->
         vector = Grams().bundle(counted["gram"].to_numpy(), counted["n"].to_numpy())
         return pa.table({"lang": counted["lang"][:1], "vector": pa.array([vector], pa.list_(pa.float64()))})
 
-    known = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
+    known = of_texts(docs).select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
     found = known.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")) \
         .groupBy("lang").applyInArrow(bundle, "lang string, vector array<double>").collect()
     found = sorted((r.lang, np.array(r.vector)) for r in found if np.any(r.vector))
@@ -133,7 +135,7 @@ def with_language(docs: DataFrame, learnt: Prototypes, text: str = "text") -> Da
                 found.append({"lang": UNKNOWN, "score": 0.0})
         return pa.array(found, pa.struct([("lang", pa.string()), ("score", pa.float64())]))
 
-    found = docs.withColumn("_found", F.arrow_udf(predict, "struct<lang:string,score:double>")(text))
+    found = of_texts(docs).withColumn("_found", F.arrow_udf(predict, "struct<lang:string,score:double>")(text))
     return found.withColumn("lang_pred", F.col("_found.lang")).withColumn("score", F.col("_found.score")).drop("_found")
 
 

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velomart.llm.batches import of_texts
 from velomart.llm.grams import WORDS, gram_hashes, mix, word_hashes
 from velomart.operators.graph import connected_components
 from velomart.session import checkpoint_root
@@ -116,7 +117,7 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     """
     checkpoint_root(docs.sparkSession)
     bands, rows = band_shape(similarity, recall)
-    keyed = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("key"), F.col(text).alias("text"))
+    keyed = of_texts(docs).select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("key"), F.col(text).alias("text"))
 
     def sign(batches):
         for batch in batches:

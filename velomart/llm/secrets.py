@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from velomart.llm.batches import of_texts
+
 BASE_KINDS = ("assign", "access", "hex")
 LINKED_KINDS = ("word", "login", "endpoint")
 #: Characters that may lie between two parts of one credential.
@@ -115,12 +117,12 @@ def with_secret_spans(docs: DataFrame, text: str = "text", spans: str = "secret_
     empty array.  Rows are looked at one by one, so repeated rows and ids, null ids and
     further columns make no difference; a column already named ``spans`` is replaced.
     """
-    return docs.withColumn(spans, F.arrow_udf(_spans, "array<struct<kind:string,start:int,end:int>>")(text))
+    return of_texts(docs).withColumn(spans, F.arrow_udf(_spans, "array<struct<kind:string,start:int,end:int>>")(text))
 
 
 def redact_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with every credential part in ``text`` replaced by its kind; null texts stay null."""
-    return docs.withColumn(text, F.arrow_udf(_redacted, "string")(text))
+    return of_texts(docs).withColumn(text, F.arrow_udf(_redacted, "string")(text))
 
 
 def joined_spans(spans: Column) -> Column:
