@@ -135,7 +135,9 @@ def with_language(docs: DataFrame, learnt: Prototypes, text: str = "text") -> Da
                 found.append({"lang": UNKNOWN, "score": 0.0})
         return pa.array(found, pa.struct([("lang", pa.string()), ("score", pa.float64())]))
 
-    found = of_texts(docs).withColumn("_found", F.arrow_udf(predict, "struct<lang:string,score:double>")(text))
+    # Marked so that a filter on the prediction does not make Spark predict twice.
+    once = F.arrow_udf(predict, "struct<lang:string,score:double>").asNondeterministic()
+    found = of_texts(docs).withColumn("_found", once(text))
     return found.withColumn("lang_pred", F.col("_found.lang")).withColumn("score", F.col("_found.score")).drop("_found")
 
 

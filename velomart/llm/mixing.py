@@ -20,6 +20,8 @@ SHARE, EPOCHS = 1.5, 2.0
 WEIGHTS = (3.0, 1.0, 2.0)
 #: Slices of a source's hash order; only one slice per source is looked at document by document.
 SLICES = 1 << 12
+#: Parts in which a source's documents are sent to meet their target.
+PARTS = 1 << 8
 
 
 def word_count(text: str) -> Column:
@@ -92,7 +94,10 @@ def mix_sources(docs: DataFrame, share: float = SHARE, epochs: float = EPOCHS, w
     plan = targets.alias("t").join(starts.alias("s"), F.expr("t.source <=> s.source"), "left") \
         .join(ends.alias("e"), F.expr("t.source <=> e.source"), "left") \
         .select("t.source", "source_size", "target", "_whole", F.coalesce("_last", "_start", F.lit(-1)).alias("_last"))
-    return sized.drop("source_size", "target", "repeats").alias("d").join(plan.alias("p"), F.expr("d.source <=> p.source")) \
+    # A source may hold a large part of the documents, so each of its parts meets a copy of the source's row.
+    plan = plan.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    parted = sized.drop("source_size", "target", "repeats").withColumn("_part", (F.col("_place") % PARTS).cast("int"))
+    return parted.alias("d").join(plan.alias("p"), F.expr("d.source <=> p.source and d._part = p._part")) \
         .select(*(F.col(f"d.{c}") for c in sized.columns if c not in ("_place", "source_size", "target", "repeats")),
                 "p.source_size", "p.target",
                 (F.col("_whole") + F.when(F.col("_place") <= F.col("_last"), 1).otherwise(0)).cast("int").alias("repeats"))
