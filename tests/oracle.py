@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-RAW = ("trips", "stations", "riders", "payments")
+RAW = ("trips", "stations", "riders", "payments", "station_records", "rider_records", "station_status", "trip_routes")
 
 
 def data_dir(sf: str) -> str:

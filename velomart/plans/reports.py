@@ -301,6 +301,24 @@ def member_vs_casual_monthly(star: Star) -> DataFrame:
 
 
 # Foreign keys of the star: (fact, column, dimension, dimension column).
+BUSINESS_REPORTS = (
+    duration_by_weekday, duration_by_hour, duration_by_start_station, duration_by_end_station, duration_by_rider_age,
+    duration_by_membership, spend_by_month, spend_by_quarter, spend_by_year, spend_by_signup_age,
+    member_rides_by_year_month, member_rides_by_month, member_minutes_by_year_month, member_minutes_by_month,
+)
+
+
+def report_totals(star: Star) -> DataFrame:
+    """The fourteen business reports in short: each one's rows and the total of its last column."""
+    totals = None
+    for report in BUSINESS_REPORTS:
+        table = report(star)
+        one = table.agg(F.count("*").alias("rows"), F.sum(F.col(table.columns[-1]).cast("double")).alias("last_column_total")) \
+            .select(F.lit(report.__name__).alias("report_name"), "rows", "last_column_total")
+        totals = one if totals is None else totals.unionByName(one)
+    return totals
+
+
 FOREIGN_KEYS = [
     ("fact_trips", "rider_id", "dim_riders", "rider_id"),
     ("fact_trips", "bike_id", "dim_bikes", "bike_id"),

@@ -36,16 +36,17 @@ def silver_trips(bronze: DataFrame, keep_landed_at: bool = False) -> DataFrame:
     return bronze.select(*cols)
 
 
-def silver_stations(bronze: DataFrame) -> DataFrame:
+def silver_stations(bronze: DataFrame, keep_landed_at: bool = False) -> DataFrame:
     """Coordinates to 32-bit floats; id and name unchanged (trailing spaces kept)."""
     return bronze.select(
         "station_id", "name",
         parse_float32("latitude").alias("latitude"),
         parse_float32("longitude").alias("longitude"),
+        *(["landed_at"] if keep_landed_at else []),
     )
 
 
-def silver_riders(bronze: DataFrame) -> DataFrame:
+def silver_riders(bronze: DataFrame, keep_landed_at: bool = False) -> DataFrame:
     """Id to int, the three ISO dates to dates, the membership flag to boolean."""
     return bronze.select(
         parse_int32("rider_id").alias("rider_id"),
@@ -54,6 +55,7 @@ def silver_riders(bronze: DataFrame) -> DataFrame:
         parse_iso_date("account_start").alias("account_start"),
         parse_iso_date("account_end").alias("account_end"),
         parse_flag("is_member").alias("is_member"),
+        *(["landed_at"] if keep_landed_at else []),
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velomart.plans import analytics, quality, reports
+from velomart.plans import analytics, history, operations, quality, reports
 from velomart.plans import gold as gold_plans
 from velomart.plans.warehouse import current, raw, silver, star
 from velomart.operators.keys import dense_keys_at_scale
@@ -192,6 +192,34 @@ def quarantine_bad_trips(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.tag_bad_trips(type_trips(raw(spark, folder, "trips"), keep_landed_at=True))
 
 
+# --- the record, status and route feeds
+
+
+def dim_riders_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every rider's record with the time in which it held."""
+    return history.rider_history(raw(spark, folder, "rider_records"))
+
+
+def fact_trips_as_of_start(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current trip with its rider's membership and age at the start."""
+    return history.trips_as_of_start(current(spark, folder), dim_riders_history(spark, folder))
+
+
+def station_relocation_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each station with several records stood, and how far it moved."""
+    return history.station_moves(raw(spark, folder, "station_records"))
+
+
+def station_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a station had no bike or no free dock."""
+    return operations.station_outages(raw(spark, folder, "station_status"))
+
+
+def overdue_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips far longer than their planned route explains."""
+    return operations.overdue_trips(current(spark, folder), raw(spark, folder, "trip_routes"))
+
+
 # --- jobs that store tables (under a fresh folder of the shared checkpoint root)
 
 
