@@ -29,6 +29,22 @@ def test_upsert_equals_dedupe_for_any_batching_and_reapplied_batches(spark, sf00
         assert_same_rows(out, CURRENT_TRIPS_SQL, sf001)
 
 
+def test_a_merge_writes_no_more_than_its_batch(spark, sf001, tmp_path):
+    trips = read_raw(spark, sf001, "trips")
+    store = TableStore(spark, str(tmp_path / "small"))
+    upsert_batch(store, trips)
+    upsert_batch(store, trips.limit(3))
+    assert store.read("silver", "trips_current").count() <= 3
+
+
+def test_overlapping_windows_store_every_record_once(spark, sf001, tmp_path):
+    trips = read_raw(spark, sf001, "trips")
+    store = TableStore(spark, str(tmp_path / "overlap"))
+    (start, middle), (_, end) = _windows(trips, 2)
+    assert load_window(store, trips, start, middle) and load_window(store, trips, start, end)
+    assert_same_rows(read_loaded(store), SILVER_TRIPS_LANDED_SQL, sf001)
+
+
 def test_windows_load_every_record_once_and_reruns_add_nothing(spark, sf001, tmp_path):
     trips = read_raw(spark, sf001, "trips")
     store = TableStore(spark, str(tmp_path / "inc"))

@@ -1,10 +1,9 @@
 from pyspark.sql import functions as F
 
 from oracle import assert_same_rows
-from velomart.plans.incremental import RAW_TRIP_COLUMNS, list_month_parts
+from velomart.plans.incremental import RAW_TRIP_COLUMNS
 from velomart.plans.star_sql import CURRENT_TRIPS_SQL, statement
 from velomart.sources.raw import read_raw
-from velomart.sources.tables import TableStore
 from velomart.streaming import trips as streams
 
 HOURLY_SQL = statement("""
@@ -22,32 +21,27 @@ def _stream(spark, folder, schema):
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
 
 
-def test_stateful_stream_survives_restart_and_retracts_corrections(spark, sf001, tmp_path):
+def test_stream_survives_restart_retracts_corrections_and_can_start_anew(spark, sf001, tmp_path):
     trips = read_raw(spark, sf001, "trips").select(*RAW_TRIP_COLUMNS)
     lo, hi = trips.agg(F.min("landed_at"), F.max("landed_at")).first()
     cut = lo + (hi - lo) / 2
     src = str(tmp_path / "src")
-    trips.where(F.col("landed_at") <= cut).repartitionByRange(3, "landed_at").write.parquet(src)
-    store = TableStore(spark, str(tmp_path / "store"))
-    ckpt = str(tmp_path / "ckpt")
-    aggs = [streams.station_hour_aggregate(), streams.rider_day_aggregate()]
-    streams.run_current_trips(spark, _stream(spark, src, trips.schema), store, ckpt, aggs)
-    trips.where(F.col("landed_at") > cut).repartitionByRange(3, "landed_at").write.mode("append").parquet(src)
-    streams.run_current_trips(spark, _stream(spark, src, trips.schema), store, ckpt, aggs)
-    assert_same_rows(streams.read_silver_state(store), CURRENT_TRIPS_SQL, sf001)
-    assert_same_rows(streams.read_station_hourly_counts(store), HOURLY_SQL, sf001)
-    assert_same_rows(streams.read_rider_daily_minutes(store), DAILY_SQL, sf001)
 
+    def run(folder):
+        streams.run_trip_changes(_stream(spark, src, trips.schema), folder)
+        for totals in (streams.STATION_HOURS, streams.RIDER_DAYS):
+            streams.run_totals(spark, folder, totals)
 
-def test_replayed_epoch_rebuilds_the_same_state(spark, sf001, tmp_path):
-    trips = read_raw(spark, sf001, "trips").select(*RAW_TRIP_COLUMNS)
-    store = TableStore(spark, str(tmp_path / "store"))
-    step = streams.CurrentTripsStep(store, [streams.station_hour_aggregate()])
-    step(trips, 0)
-    step(trips, 1)
-    step(trips, 1)
-    assert_same_rows(streams.read_silver_state(store), CURRENT_TRIPS_SQL, sf001)
-    assert_same_rows(streams.read_station_hourly_counts(store), HOURLY_SQL, sf001)
+    resumed, anew = str(tmp_path / "resumed"), str(tmp_path / "anew")
+    trips.where(F.col("landed_at") <= cut).repartitionByRange(2, "landed_at").write.parquet(src)
+    run(resumed)
+    trips.where(F.col("landed_at") > cut).repartitionByRange(2, "landed_at").write.mode("append").parquet(src)
+    run(resumed)
+    run(anew)
+    for folder in (resumed, anew):
+        assert_same_rows(streams.read_current_trips(spark, folder), CURRENT_TRIPS_SQL, sf001)
+        assert_same_rows(streams.read_totals(spark, folder, streams.STATION_HOURS), HOURLY_SQL, sf001)
+        assert_same_rows(streams.read_totals(spark, folder, streams.RIDER_DAYS), DAILY_SQL, sf001)
 
 
 def test_late_alerts_stream(spark, sf001, tmp_path):
@@ -61,23 +55,3 @@ SELECT trip_id, ended_at, landed_at, (epoch_us(landed_at) - epoch_us(ended_at))
 FROM silver_trips_landed
 WHERE ended_at IS NOT NULL AND (epoch_us(landed_at) - epoch_us(ended_at)) / 3600000000.0 > 24""")
     assert_same_rows(spark.read.parquet(sink), sql, sf001)
-
-
-def test_an_epoch_rewrites_only_the_months_it_touches(spark, sf001, tmp_path):
-    trips = read_raw(spark, sf001, "trips").select(*RAW_TRIP_COLUMNS)
-    store = TableStore(spark, str(tmp_path / "store"))
-    step = streams.CurrentTripsStep(store, [streams.station_hour_aggregate()])
-    step(trips, 0)
-    months_before = list_month_parts(store, streams.STATE_LAYER, "trips_current")
-    counts_before = list_month_parts(store, streams.STATE_LAYER, "station_hourly_counts")
-    one = trips.where(F.col("started_at").rlike(r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$")).orderBy("trip_id").limit(1)
-    step(one, 1)
-    months_after = list_month_parts(store, streams.STATE_LAYER, "trips_current")
-    assert months_after.keys() == months_before.keys()
-    changed = [m for m in months_after if months_after[m] != months_before[m]]
-    assert len(changed) == 1
-    counts_after = list_month_parts(store, streams.STATE_LAYER, "station_hourly_counts")
-    assert counts_after.keys() == counts_before.keys()
-    assert len([m for m in counts_after if counts_after[m] != counts_before[m]]) <= 1
-    assert_same_rows(streams.read_silver_state(store), CURRENT_TRIPS_SQL, sf001)
-    assert_same_rows(streams.read_station_hourly_counts(store), HOURLY_SQL, sf001)

@@ -1,18 +1,10 @@
 """Incremental maintenance of silver trips: merges of arriving batches and windowed loads.
 
-``merge_trips`` keeps one current raw record per trip id: a stored record is replaced
-by one that landed later, or at the same instant and is greater by the raw-text
-tie rule, so merging is commutative and idempotent: batch boundaries and re-applied
-batches do not change the result.  The merge is a union and a grouped ``max`` with
-map-side combining.  It keeps the raw text of the winner so that the tie rule stays
-exact; ``typed`` gives the silver view.
-
-Stored current trips are kept in start-month parts (the month of each record's raw
-``started_at``; one part for records without one), each part a versioned table.  A
-merge reads only ``trip_id`` and ``started_at`` of the stored table to find the parts
-that hold earlier versions of its trips, and rewrites only those parts and the months
-of its new records: a batch of recent records and their corrections rewrites a few
-months, not the whole history.
+``upsert_batch`` appends the latest record of each of the batch's trips as one atomic
+write, whose size follows the batch.  Readers take the latest record per trip over all
+batches: the one that landed last, ties going to the greater raw text.  That choice is
+commutative and idempotent, so neither the batches' boundaries nor a batch applied twice
+changes the result, and a reader sees a batch whole or not at all.
 
 ``load_window`` appends the records that landed in ``(t0, t1]`` as a part of the
 silver table.  The filter on ``landed_at`` reaches the Parquet scan, parts are
@@ -23,15 +15,10 @@ a rerun after a stop neither loses nor doubles rows.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velomart.functions import parse_day_first_timestamp
 from velomart.operators.dedupe import latest_per_key
 from velomart.plans.silver import TRIP_VERSION_ORDER, silver_trips
 from velomart.schemas import BRONZE
@@ -40,11 +27,9 @@ from velomart.sources.tables import TableStore
 RAW_TRIP_COLUMNS = [*BRONZE["trips"].fieldNames(), "landed_at"]
 
 
-def merge_trips(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Current raw trip records after merging ``batch`` into ``stored`` by trip id."""
-    incoming = batch.select(*RAW_TRIP_COLUMNS)
-    rows = incoming if stored is None else stored.select(*RAW_TRIP_COLUMNS).unionByName(incoming)
-    return latest_per_key(rows, "trip_id", TRIP_VERSION_ORDER).select(*RAW_TRIP_COLUMNS)
+def latest_records(raw_trips: DataFrame) -> DataFrame:
+    """The record that counts of every trip, as raw text."""
+    return latest_per_key(raw_trips.select(*RAW_TRIP_COLUMNS), "trip_id", TRIP_VERSION_ORDER)
 
 
 def typed(current_raw: DataFrame) -> DataFrame:
@@ -52,87 +37,15 @@ def typed(current_raw: DataFrame) -> DataFrame:
     return silver_trips(current_raw, keep_landed_at=True)
 
 
-# Month parts are independent, so a merge writes them as concurrent Spark jobs.
-PARALLEL_PART_WRITES = 8
-
-
-def month_part(started_at_text: Column | str) -> Column:
-    """Part of a raw trip record: ``m_yyyy-MM`` of its start, else ``m_none``."""
-    month = F.date_format(parse_day_first_timestamp(started_at_text), "yyyy-MM")
-    return F.concat(F.lit("m_"), F.coalesce(month, F.lit("none")))
-
-
-def list_month_parts(store: TableStore, layer: str, name: str, before: int | None = None) -> dict[str, str]:
-    """Newest complete version (tagged below ``before`` if given) of every part of a table."""
-    hpath, fs = store._fs(store.path(layer, name))
-    if not fs.exists(hpath):
-        return {}
-    found = {}
-    for status in fs.listStatus(hpath):
-        part = status.getPath().getName()
-        if status.isDirectory() and part.startswith("m_"):
-            version = store.current_version(layer, f"{name}/{part}", before)
-            if version:
-                found[part] = version
-    return found
-
-
-def read_month_parts(store: TableStore, layer: str, name: str, before: int | None = None) -> DataFrame | None:
-    """Every part of a month-parted table as one DataFrame, or None if it has none."""
-    paths = sorted(list_month_parts(store, layer, name, before).values())
-    return store.spark.read.format(store.fmt).load(paths) if paths else None
-
-
-@contextmanager
-def merge_into_month_parts(store: TableStore, layer: str, name: str, batch: DataFrame,
-                           tag: int | None = None) -> Iterator[tuple[DataFrame, DataFrame | None]]:
-    """Merge raw trip records into the month-parted table ``layer/name``.
-
-    Reads the versions tagged below ``tag`` and writes new versions tagged ``tag`` of
-    only the affected parts.  Yields ``(winners, replaced)``: the merged records of the
-    batch's trip ids and the stored records they replace (None if nothing was stored),
-    both cached until the block ends, for callers that derive deltas from the change.
-    """
-    read = store.spark.read.format(store.fmt)
-    incoming = merge_trips(None, batch).persist(StorageLevel.MEMORY_AND_DISK)
-    touched = incoming.select("trip_id")
-    stored = list_month_parts(store, layer, name, before=tag)
-    # Parts are named by calendar month, so these distinct lists stay small.
-    affected = {r[0] for r in incoming.select(month_part("started_at")).distinct().collect()}
-    replaced = None
-    if stored:
-        holders = read.load(list(stored.values())).select("trip_id", "started_at") \
-            .join(touched, "trip_id", "left_semi")
-        affected |= {r[0] for r in holders.select(month_part("started_at")).distinct().collect()}
-        prior = [stored[p] for p in sorted(affected) if p in stored]
-        if prior:
-            replaced = read.load(prior).join(touched, "trip_id", "left_semi") \
-                .persist(StorageLevel.MEMORY_AND_DISK)
-    winners = merge_trips(replaced, incoming).withColumn("_part", month_part("started_at")) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-
-    def rewrite(part: str) -> None:
-        rows = winners.where(F.col("_part") == part).select(*RAW_TRIP_COLUMNS)
-        if part in stored:
-            kept = read.load(stored[part]).join(touched, "trip_id", "left_anti").select(*RAW_TRIP_COLUMNS)
-            rows = kept.unionByName(rows)
-        store.write(rows, layer, f"{name}/{part}", tag=tag)
-
-    try:
-        with ThreadPoolExecutor(max_workers=PARALLEL_PART_WRITES) as pool:
-            list(pool.map(rewrite, sorted(affected)))
-        yield winners.select(*RAW_TRIP_COLUMNS), replaced
-    finally:
-        for cached in (incoming, replaced, winners):
-            if cached is not None:
-                cached.unpersist()
-
-
 def upsert_batch(store: TableStore, batch: DataFrame, name: str = "trips_current") -> DataFrame:
     """Merge one batch of raw trip records into ``silver/<name>`` and return its silver view."""
-    with merge_into_month_parts(store, "silver", name, batch):
-        pass
-    return typed(read_month_parts(store, "silver", name))
+    store.write(latest_records(batch), "silver", name)
+    return read_current(store, name)
+
+
+def read_current(store: TableStore, name: str = "trips_current") -> DataFrame:
+    """One current row per trip id over every batch merged so far."""
+    return typed(latest_records(store.read_all("silver", name)))
 
 
 def landed_between(raw_trips: DataFrame, t0: dt.datetime, t1: dt.datetime) -> DataFrame:

@@ -42,37 +42,45 @@ class TableStore:
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         return hpath, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def current_version(self, layer: str, name: str, before: int | None = None) -> str | None:
-        """Path of the newest complete version (tagged below ``before`` if given), or None."""
+    def versions(self, layer: str, name: str) -> list[str]:
+        """Paths of all complete versions, oldest first."""
         hpath, fs = self._fs(self.path(layer, name))
         if not fs.exists(hpath):
-            return None
+            return []
         jvm = self.spark.sparkContext._jvm
         done = []
         for status in fs.listStatus(hpath):
             p = status.getPath()
             if status.isDirectory() and p.getName().startswith("v") and \
                     fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
-                if before is None or int(p.getName()[1:21]) < before:
-                    done.append(p.getName())
-        return f"{self.path(layer, name)}/{max(done)}" if done else None
+                done.append(p.getName())
+        return [f"{self.path(layer, name)}/{version}" for version in sorted(done)]
 
-    def exists(self, layer: str, name: str, before: int | None = None) -> bool:
-        return self.current_version(layer, name, before) is not None
+    def current_version(self, layer: str, name: str) -> str | None:
+        """Path of the newest complete version, or None."""
+        return (self.versions(layer, name) or [None])[-1]
 
-    def read(self, layer: str, name: str, before: int | None = None) -> DataFrame:
-        """The newest complete version; with ``before``, the newest tagged below it."""
-        version = self.current_version(layer, name, before)
-        if version is None:
+    def exists(self, layer: str, name: str) -> bool:
+        return self.current_version(layer, name) is not None
+
+    def _load(self, layer: str, name: str, paths: list[str]) -> DataFrame:
+        if not paths:
             raise FileNotFoundError(f"table {layer}/{name} has no complete version under {self.root}")
-        return self.spark.read.format(self.fmt).load(version)
+        return self.spark.read.format(self.fmt).load(paths)
+
+    def read(self, layer: str, name: str) -> DataFrame:
+        """The newest complete version."""
+        return self._load(layer, name, self.versions(layer, name)[-1:])
+
+    def read_all(self, layer: str, name: str) -> DataFrame:
+        """The rows of all complete versions together, for tables that grow by appended batches."""
+        return self._load(layer, name, self.versions(layer, name))
 
     def write(self, df: DataFrame, layer: str, name: str, schema: StructType | None = None,
               tag: int | None = None) -> str:
         """Store ``df`` as a new version of ``layer/name``; returns the version path.
 
-        Versions are ordered by ``tag`` (default: the current time in nanoseconds); a
-        streaming job passes its epoch so a replayed epoch rebuilds the same version.
+        Versions are ordered by ``tag`` (default: the current time in nanoseconds).
         """
         if schema is not None and not schema_matches(df.schema, schema):
             raise SchemaMismatch(f"{layer}/{name}: got [{schema_text(df.schema)}], "

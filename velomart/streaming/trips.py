@@ -1,169 +1,134 @@
-"""Streaming trip jobs: upsert to silver, per-station hourly counts, per-rider daily
-minutes, and late-arrival alerts.
-
-The stateful jobs run one ``foreachBatch`` step per micro-batch.  The step merges the
-batch into the current-trips state (one raw record per trip id, see
-``velomart.plans.incremental``) and turns the change into signed deltas: the new
-winners count +1 and the versions they replace count -1.  Linear aggregates (counts,
-sums) are updated from those deltas, so a correction retracts the trip's earlier
-contribution and a record of any lateness still reaches its hour or day: nothing is
-dropped by a watermark.
-
-The state is kept in start-month parts (see ``merge_into_month_parts``) and each
-aggregate in month parts of its time key, so an epoch rewrites only the months that
-hold its trips and their deltas.
-
-Exactly once: every table version written by epoch ``e`` is tagged ``e`` and built only
-from versions tagged below ``e``.  When Spark replays an epoch after a failure, the
-step rebuilds the same versions from the same inputs, whatever it wrote before the
-failure, and progress itself lives in the query's checkpoint.
+"""Streaming trip jobs: current trips, trips per station and hour, minutes per rider and day,
+and late-arrival alerts.
+
+One stateful stream remembers the current record of every trip in Spark's state store and
+emits signed changes: +1 for a record that now counts, -1 for the one it replaces.  Spark's
+file sink stores them exactly once.  Running totals are streams over these changes, whose
+sums lie in the state store too, so a correction retracts what the trip had added before
+and a record of any lateness still reaches its hour or day.
+
+Progress, state, changes and totals of a stream lie together in its folder.  A stopped
+stream goes on from there; a new folder starts anew from all that the source replays.
+With many trips, keep the state on disk: set ``spark.sql.streaming.stateStore.providerClass``
+to Spark's RocksDB provider.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
-from pyspark import StorageLevel
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomart.functions import duration_minutes, hours_between
-from velomart.plans.incremental import (
-    PARALLEL_PART_WRITES,
-    list_month_parts,
-    merge_into_month_parts,
-    read_month_parts,
-    typed,
-)
-from velomart.plans.silver import silver_trips
-from velomart.sources.tables import TableStore
+from velomart.functions import duration_minutes, hours_between, parse_day_first_timestamp, parse_int32
+from velomart.plans.incremental import latest_records, typed
+from velomart.plans.silver import TRIP_VERSION_ORDER, silver_trips
 
-STATE_LAYER = "stream"
+_TEXTS = TRIP_VERSION_ORDER[1:]
+_VERSION = "landed_us long, " + ", ".join(f"{c} string" for c in _TEXTS)
+_CHANGE = f"trip_id string, sign long, {_VERSION}"
 
 
-@dataclass
-class DeltaAggregate:
-    """A linear aggregate maintained from signed deltas.
+def _order(version: tuple) -> tuple:
+    """Later landed is greater, then greater text by code point, NULL lowest."""
+    return version[0], *((v is not None, v or "") for v in version[1:])
 
-    ``project`` maps silver trips to (keys..., measures...) rows; rows with a NULL key
-    are left out.  Groups whose ``count_column`` falls to 0 disappear.  The stored
-    aggregate is split into month parts by the key ``month_key`` (a date or time), and
-    an epoch rewrites only the months its deltas fall in.
-    """
+
+def _replace(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Keep a trip's greatest record; yield it and the record it replaces when it changes."""
+    stored = tuple(state.get) if state.exists else None
+    best = stored
+    for frame in frames:
+        for row in frame[["landed_us", *_TEXTS]].itertuples(index=False, name=None):
+            version = int(row[0]), *(None if pd.isna(v) else v for v in row[1:])
+            if best is None or _order(version) > _order(best):
+                best = version
+    if best != stored:
+        state.update(best)
+        rows = [(*key, 1, *best)] + ([(*key, -1, *stored)] if stored else [])
+        yield pd.DataFrame(rows, columns=["trip_id", "sign", "landed_us", *_TEXTS])
+
+
+def trip_changes(raw_stream: DataFrame) -> DataFrame:
+    """Signed changes of the current trips, as raw text, from a stream of raw trip records."""
+    records = raw_stream.select("trip_id", F.unix_micros("landed_at").alias("landed_us"), *_TEXTS)
+    return records.groupBy("trip_id").applyInPandasWithState(_replace, _CHANGE, _VERSION, "append", "NoTimeout")
+
+
+class RunningTotals(NamedTuple):
+    """Sums over the current trips by ``keys``; ``project`` makes keys and signed measures of changes."""
 
     name: str
-    keys: list[str]
+    keys: tuple[str, ...]
+    measures: tuple[str, ...]
     project: Callable[[DataFrame], DataFrame]
-    count_column: str
-    month_key: str
-    sums: list[str] = field(default_factory=list)
-
-    def delta(self, rows: DataFrame, sign: int) -> DataFrame:
-        p = self.project(rows)
-        for k in self.keys:
-            p = p.where(F.col(k).isNotNull())
-        return p.select(*self.keys, F.lit(sign).cast("long").alias(self.count_column),
-                        *(F.coalesce(F.col(s).cast("long"), F.lit(0)) * F.lit(sign) for s in self.sums)) \
-            .toDF(*self.keys, self.count_column, *self.sums)
-
-    def fold(self, previous: DataFrame | None, deltas: DataFrame) -> DataFrame:
-        rows = deltas if previous is None else previous.select(*self.keys, self.count_column, *self.sums) \
-            .unionByName(deltas)
-        out = rows.groupBy(*self.keys).agg(
-            F.sum(self.count_column).alias(self.count_column), *(F.sum(s).alias(s) for s in self.sums))
-        return out.where(F.col(self.count_column) != 0)
-
-    def apply(self, store: TableStore, deltas: DataFrame, tag: int) -> None:
-        """Fold ``deltas`` into the stored month parts they touch, as versions tagged ``tag``."""
-        deltas = deltas.withColumn("_part", F.concat(F.lit("m_"), F.date_format(self.month_key, "yyyy-MM"))) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            # One name per calendar month, so this list stays small.
-            months = sorted(r[0] for r in deltas.select("_part").distinct().collect())
-            stored = list_month_parts(store, STATE_LAYER, self.name, before=tag)
-
-            def rewrite(part: str) -> None:
-                previous = store.spark.read.format(store.fmt).load(stored[part]) if part in stored else None
-                mine = deltas.where(F.col("_part") == part).drop("_part")
-                store.write(self.fold(previous, mine), STATE_LAYER, f"{self.name}/{part}", tag=tag)
-
-            with ThreadPoolExecutor(max_workers=PARALLEL_PART_WRITES) as pool:
-                list(pool.map(rewrite, months))
-        finally:
-            deltas.unpersist()
-
-
-class CurrentTripsStep:
-    """The ``foreachBatch`` function that maintains current trips and delta aggregates."""
-
-    def __init__(self, store: TableStore, aggregates: list[DeltaAggregate] = (), state: str = "trips_current"):
-        self.store = store
-        self.aggregates = list(aggregates)
-        self.state = state
-
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        store, tag = self.store, epoch_id + 1
-        with merge_into_month_parts(store, STATE_LAYER, self.state, batch, tag) as (winners, replaced):
-            for agg in self.aggregates:
-                deltas = agg.delta(typed(winners), +1)
-                if replaced is not None:
-                    deltas = deltas.unionByName(agg.delta(typed(replaced), -1))
-                agg.apply(store, deltas, tag)
-
-
-def station_hour_aggregate() -> DeltaAggregate:
-    """Trips started per (station, clock hour)."""
-    def project(t: DataFrame) -> DataFrame:
-        hour = F.window("started_at", "1 hour")
-        return t.where(F.col("started_at").isNotNull()).select(
-            "start_station_id", hour.start.alias("window_start"), hour.end.alias("window_end"))
-
-    return DeltaAggregate("station_hourly_counts", ["start_station_id", "window_start", "window_end"], project,
-                          "trips", month_key="window_start")
-
-
-def rider_day_aggregate() -> DeltaAggregate:
-    """Trips and known minutes per (rider, start date)."""
-    def project(t: DataFrame) -> DataFrame:
-        return t.select("rider_id", F.to_date("started_at").alias("ride_date"),
-                        duration_minutes("started_at", "ended_at").alias("minutes"))
-
-    return DeltaAggregate("rider_daily_minutes", ["rider_id", "ride_date"], project, "trips",
-                          month_key="ride_date", sums=["minutes"])
-
-
-def run_current_trips(spark: SparkSession, source: DataFrame, store: TableStore, checkpoint: str,
-                      aggregates: list[DeltaAggregate] = (), available_now: bool = True):
-    """Start (and, with ``available_now``, run to completion) the stateful trip stream."""
-    writer = source.writeStream.foreachBatch(CurrentTripsStep(store, aggregates)) \
-        .option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
+
+
+def _station_hours(changes: DataFrame) -> DataFrame:
+    hour = F.window(parse_day_first_timestamp("started_at"), "1 hour")
+    return changes.select("start_station_id", hour.alias("_hour"), F.col("sign").alias("trips")) \
+        .select("start_station_id", F.col("_hour.start").alias("window_start"), F.col("_hour.end").alias("window_end"), "trips")
+
+
+def _rider_days(changes: DataFrame) -> DataFrame:
+    started, ended = (parse_day_first_timestamp(c) for c in ("started_at", "ended_at"))
+    minutes = F.coalesce(duration_minutes(started, ended).cast("long"), F.lit(0))
+    return changes.select(parse_int32("rider_id").alias("rider_id"), F.to_date(started).alias("ride_date"),
+                          F.col("sign").alias("trips"), (minutes * F.col("sign")).alias("minutes"))
+
+
+#: Trips started per station and clock hour.
+STATION_HOURS = RunningTotals("station-hours", ("start_station_id", "window_start", "window_end"), ("trips",), _station_hours)
+#: Trips and known minutes per rider and start date.
+RIDER_DAYS = RunningTotals("rider-days", ("rider_id", "ride_date"), ("trips", "minutes"), _rider_days)
+
+
+def _finish(query, available_now: bool):
     if available_now:
         query.awaitTermination()
     return query
 
 
-def _read_parts(store: TableStore, name: str) -> DataFrame:
-    rows = read_month_parts(store, STATE_LAYER, name)
-    if rows is None:
-        raise FileNotFoundError(f"stream table {name} has no complete part under {store.root}")
-    return rows
+def _trigger(writer, available_now: bool):
+    return writer.trigger(availableNow=True) if available_now else writer
 
 
-def read_silver_state(store: TableStore, state: str = "trips_current") -> DataFrame:
-    """Silver view of the streamed current trips (one row per trip id)."""
-    return typed(_read_parts(store, state))
+def run_trip_changes(raw_stream: DataFrame, folder: str, available_now: bool = True):
+    """Keep current trips from ``raw_stream``; with ``available_now``, up to the records there are."""
+    writer = trip_changes(raw_stream).writeStream.format("parquet").outputMode("append") \
+        .option("path", f"{folder}/changes").option("checkpointLocation", f"{folder}/changes-progress")
+    return _finish(_trigger(writer, available_now).start(), available_now)
+
+
+def run_totals(spark: SparkSession, folder: str, totals: RunningTotals, available_now: bool = True):
+    """Keep ``totals`` over the changes that ``run_trip_changes`` has begun to store in ``folder``.
+
+    Each micro-batch appends the new totals of the keys it touched.  A batch that is
+    repeated after a stop appends equal rows again, which readers see as one.
+    """
+    def append(batch: DataFrame, epoch: int) -> None:
+        batch.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("append").parquet(f"{folder}/{totals.name}")
+
+    rows = totals.project(spark.readStream.schema(_CHANGE).parquet(f"{folder}/changes")).dropna(subset=list(totals.keys))
+    sums = rows.groupBy(*totals.keys).agg(*(F.sum(m).alias(m) for m in totals.measures))
+    writer = sums.writeStream.outputMode("update").foreachBatch(append) \
+        .option("checkpointLocation", f"{folder}/{totals.name}-progress")
+    return _finish(_trigger(writer, available_now).start(), available_now)
 
 
-def read_station_hourly_counts(store: TableStore) -> DataFrame:
-    return _read_parts(store, "station_hourly_counts").select("start_station_id", "window_start", "window_end", "trips")
+def read_current_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver view of the streamed current trips, one row per trip id."""
+    counted = spark.read.schema(_CHANGE).parquet(f"{folder}/changes").where("sign = 1")
+    return typed(latest_records(counted.withColumn("landed_at", F.timestamp_micros("landed_us"))))
 
 
-def read_rider_daily_minutes(store: TableStore) -> DataFrame:
-    return _read_parts(store, "rider_daily_minutes").select("rider_id", "ride_date", "trips", "minutes")
+def read_totals(spark: SparkSession, folder: str, totals: RunningTotals) -> DataFrame:
+    """The latest totals of every key that still has trips."""
+    newest = F.max_by(F.struct(*totals.measures), "epoch").alias("_newest")
+    return spark.read.parquet(f"{folder}/{totals.name}").groupBy(*totals.keys).agg(newest) \
+        .select(*totals.keys, "_newest.*").where("trips <> 0")
 
 
 def late_trip_alerts(raw_stream: DataFrame, late_hours: float = 24.0) -> DataFrame:
