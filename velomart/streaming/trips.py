@@ -15,7 +15,9 @@ to Spark's RocksDB provider.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import pandas as pd
@@ -26,35 +28,38 @@ from velomart.functions import duration_minutes, hours_between, parse_day_first_
 from velomart.plans.incremental import latest_records, typed
 from velomart.plans.silver import TRIP_VERSION_ORDER, silver_trips
 
-_TEXTS = TRIP_VERSION_ORDER[1:]
-_VERSION = "landed_us long, " + ", ".join(f"{c} string" for c in _TEXTS)
-_CHANGE = f"trip_id string, sign long, {_VERSION}"
+#: A record travels as one JSON array of its fields in TRIP_VERSION_ORDER, which spares a column for each per trip.
+_CHANGE = "trip_id string, sign long, record string"
 
 
-def _order(version: tuple) -> tuple:
+def _order(record: str) -> tuple:
     """Later landed is greater, then greater text by code point, NULL lowest."""
-    return version[0], *((v is not None, v or "") for v in version[1:])
+    landed, *texts = json.loads(record)
+    return int(landed), *((text is not None, text or "") for text in texts)
 
 
 def _replace(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Keep a trip's greatest record; yield it and the record it replaces when it changes."""
-    stored = tuple(state.get) if state.exists else None
-    best = stored
-    for frame in frames:
-        for row in frame[["landed_us", *_TEXTS]].itertuples(index=False, name=None):
-            version = int(row[0]), *(None if pd.isna(v) else v for v in row[1:])
-            if best is None or _order(version) > _order(best):
-                best = version
-    if best != stored:
-        state.update(best)
-        rows = [(*key, 1, *best)] + ([(*key, -1, *stored)] if stored else [])
-        yield pd.DataFrame(rows, columns=["trip_id", "sign", "landed_us", *_TEXTS])
+    stored = list(state.get) if state.exists else []
+    best = max(chain(stored, chain.from_iterable(frame["record"] for frame in frames)), key=_order)
+    if [best] != stored:
+        state.update((best,))
+        yield pd.DataFrame({"trip_id": key[0], "sign": [1, -1][:1 + len(stored)], "record": [best, *stored]})
 
 
 def trip_changes(raw_stream: DataFrame) -> DataFrame:
-    """Signed changes of the current trips, as raw text, from a stream of raw trip records."""
-    records = raw_stream.select("trip_id", F.unix_micros("landed_at").alias("landed_us"), *_TEXTS)
-    return records.groupBy("trip_id").applyInPandasWithState(_replace, _CHANGE, _VERSION, "append", "NoTimeout")
+    """Signed changes of the current trips from a stream of raw trip records."""
+    landed = F.unix_micros("landed_at").cast("string")
+    records = raw_stream.select("trip_id", F.to_json(F.array(landed, *TRIP_VERSION_ORDER[1:])).alias("record"))
+    return records.groupBy("trip_id").applyInPandasWithState(_replace, _CHANGE, "record string", "append", "NoTimeout")
+
+
+def _unpacked(changes: DataFrame) -> DataFrame:
+    """Changes with the fields of their raw records as columns."""
+    fields = F.from_json("record", "array<string>")
+    return changes.withColumn("_fields", fields).select(
+        "trip_id", "sign", F.timestamp_micros(F.col("_fields")[0].cast("long")).alias("landed_at"),
+        *(F.col("_fields")[i].alias(c) for i, c in enumerate(TRIP_VERSION_ORDER) if i))
 
 
 class RunningTotals(NamedTuple):
@@ -111,7 +116,7 @@ def run_totals(spark: SparkSession, folder: str, totals: RunningTotals, availabl
     def append(batch: DataFrame, epoch: int) -> None:
         batch.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("append").parquet(f"{folder}/{totals.name}")
 
-    rows = totals.project(spark.readStream.schema(_CHANGE).parquet(f"{folder}/changes")).dropna(subset=list(totals.keys))
+    rows = totals.project(_unpacked(spark.readStream.schema(_CHANGE).parquet(f"{folder}/changes"))).dropna(subset=list(totals.keys))
     sums = rows.groupBy(*totals.keys).agg(*(F.sum(m).alias(m) for m in totals.measures))
     writer = sums.writeStream.outputMode("update").foreachBatch(append) \
         .option("checkpointLocation", f"{folder}/{totals.name}-progress")
@@ -121,7 +126,7 @@ def run_totals(spark: SparkSession, folder: str, totals: RunningTotals, availabl
 def read_current_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Silver view of the streamed current trips, one row per trip id."""
     counted = spark.read.schema(_CHANGE).parquet(f"{folder}/changes").where("sign = 1")
-    return typed(latest_records(counted.withColumn("landed_at", F.timestamp_micros("landed_us"))))
+    return typed(latest_records(_unpacked(counted)))
 
 
 def read_totals(spark: SparkSession, folder: str, totals: RunningTotals) -> DataFrame:
