@@ -150,3 +150,17 @@ def test_null_keys_spread_and_stay_unmatched(spark):
     got = sorted((tuple(r) for r in left_join_spread_nulls(left, right, "k", "rk").collect()), key=str)
     assert got == sorted([(1, "a", "one"), (1, "a", "uno"), (None, "b", None), (None, "c", None),
                           (2, "d", None), (-1, "e", "minus")], key=str)
+
+
+def test_current_riders_keeps_the_fullest_then_open_record(spark):
+    from velomart.plans.silver import current_riders, silver_riders
+    from velomart.schemas import BRONZE
+
+    # Made-up riders for the test.
+    rows = [("1", "Rider", None, "1 Main St", "1990-01-01", "2020-01-01", None, "True"),
+            ("1", "Rider", "One", "1 Main St", "1990-01-01", "2020-01-01", None, "False"),
+            ("2", "Rider", "Two", None, "1990-01-01", "2020-01-01", "2021-01-01", "True"),
+            ("2", "Rider", "Two", "2 Main St", "1990-01-01", "2020-01-01", None, "False"),
+            ("guest", "Rider", "Three", None, None, None, None, None)]
+    kept = current_riders(silver_riders(spark.createDataFrame(rows, BRONZE["riders"]))).collect()
+    assert sorted((r.rider_id, r.last, r.is_member) for r in kept) == [(1, "One", False), (2, "Two", False)]

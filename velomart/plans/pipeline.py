@@ -114,11 +114,8 @@ def gold_counts(store: TableStore) -> DataFrame:
 
 
 def write_quarantine(store: TableStore, tagged: DataFrame) -> DataFrame:
-    """Split tagged trip records: clean rows to ``silver/trips_clean``, the rest with their
-    reason to ``silver/trips_quarantine``; returns both read back, tagged."""
-    clean = tagged.where(F.col("reason").isNull())
-    bad = tagged.where(F.col("reason").isNotNull())
-    store.write(clean.drop("reason"), "silver", "trips_clean")
-    store.write(bad, "silver", "trips_quarantine")
-    back = store.read("silver", "trips_clean").withColumn("reason", F.lit(None).cast("string"))
-    return back.unionByName(store.read("silver", "trips_quarantine"))
+    """Store tagged trip records in one pass as ``silver/trips_checked``, whose partitions
+    ``quarantined=false`` and ``quarantined=true`` hold the clean and the bad ones; the table."""
+    split = tagged.withColumn("quarantined", F.col("reason").isNotNull())
+    store.write(split, "silver", "trips_checked", partition_by=("quarantined",))
+    return store.read("silver", "trips_checked").drop("quarantined")

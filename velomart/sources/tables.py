@@ -77,7 +77,7 @@ class TableStore:
         return self._load(layer, name, self.versions(layer, name))
 
     def write(self, df: DataFrame, layer: str, name: str, schema: StructType | None = None,
-              tag: int | None = None) -> str:
+              tag: int | None = None, partition_by: tuple[str, ...] = ()) -> str:
         """Store ``df`` as a new version of ``layer/name``; returns the version path.
 
         Versions are ordered by ``tag`` (default: the current time in nanoseconds).
@@ -87,7 +87,7 @@ class TableStore:
                                  f"declared [{schema_text(schema)}]")
         version = f"v{(time.time_ns() if tag is None else tag):020d}-{uuid.uuid4().hex[:8]}"
         target = f"{self.path(layer, name)}/{version}"
-        df.write.format(self.fmt).mode("errorifexists").save(target)
+        df.write.format(self.fmt).partitionBy(*partition_by).mode("errorifexists").save(target)
         return target
 
     def reset(self, layers: dict[str, dict[str, StructType]]) -> list[tuple[str, str]]:
