@@ -81,3 +81,11 @@ def gram_hashes(words: np.ndarray, n: int = WORDS) -> np.ndarray:
     for i in range(n):
         total = total * np.uint64(_BASE) + words[i:len(words) - n + 1 + i]
     return mix(total)
+
+
+def run_hashes(values: np.ndarray, first: np.ndarray, length: int) -> np.ndarray:
+    """The hash of the ``length`` values from each place in ``first`` on."""
+    up, down = _Powers.of(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up[:len(values)], out=sums[1:])
+    return mix((sums[first + length] - sums[first]) * down[first])
