@@ -8,6 +8,7 @@ language whose prototype has the largest cosine with its vector.
 
 from __future__ import annotations
 
+import sys
 from typing import NamedTuple
 
 import numpy as np
@@ -26,9 +27,9 @@ UNKNOWN = "und"
 
 
 def _slots() -> np.ndarray:
-    """The slot of every character of the basic plane."""
-    found = np.zeros(1 << 16, np.uint8)
-    for point in range(1 << 16):
+    """The slot of every character."""
+    found = np.zeros(sys.maxunicode + 1, np.uint8)
+    for point in range(len(found)):
         low = chr(point).lower()
         if low.isalpha():
             found[point] = ord(low) - 96 if "a" <= low <= "z" else 27 + ord(low[0]) % (SLOTS - 27)
@@ -50,7 +51,7 @@ class Grams:
     def of(text: str) -> tuple[np.ndarray, np.ndarray]:
         """The n-grams of ``text`` that hold a letter, and how often each occurs."""
         points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-        slots = _SLOTS[np.minimum(points, 0xFFFF)].astype(np.int64)
+        slots = _SLOTS[points].astype(np.int64)
         slots = slots[np.append(True, (slots[1:] > 0) | (slots[:-1] > 0))] if len(slots) else slots  # one gap between words
         slots = np.concatenate([[0], slots, [0]])
         codes = sum(slots[i:len(slots) - LETTERS + 1 + i] * SLOTS ** (LETTERS - 1 - i) for i in range(LETTERS))
