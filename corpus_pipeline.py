@@ -13,7 +13,7 @@ from velomart.llm import queries
 from velomart.llm.bpe import with_token_ids
 from velomart.llm.language import UNKNOWN, held_out, learn_languages, with_language
 from velomart.llm.mixing import mix_sources
-from velomart.llm.near_duplicates import similar_documents
+from velomart.llm.near_duplicates import document_classes
 from velomart.llm.secrets import redact_secrets
 from velomart.session import scratch_path
 
@@ -27,10 +27,10 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document of each class that names it; repeated rows of it stay once, rows without an id all stay."""
-    kept = similar_documents(docs).where("doc_id = class_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id is null")).select(*COLUMNS)
+    """Keep the document of each class that names it, told by id and text, as ids may be missing or repeated; repeated rows stay once."""
+    kept = document_classes(docs).where("doc_id <=> class_id and key = class_key").select(F.xxhash64("doc_id", "key").alias("_row"))
+    return docs.withColumn("_row", F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64("text"))) \
+        .join(kept.distinct(), "_row", "left_semi").dropDuplicates(["_row"]).select(*COLUMNS)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

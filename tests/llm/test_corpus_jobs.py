@@ -77,6 +77,14 @@ def test_pipeline_runs_on_odd_documents(spark, odd):
     assert made.where("not round_trip").count() == 0 and made.where("n_tokens > 0").count() > 500
 
 
+def test_near_duplicates_are_told_by_id_and_text(spark):
+    one, other, third = (" ".join(f"{x}{i}" for i in range(30)) for x in "abc")
+    docs = [(7, one), (7, other), (7, other), (8, one), (None, one), (None, third), (None, third)]
+    rows = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in docs], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_near_duplicates(spark, rows, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, third), (7, one), (7, other)]
+
+
 def test_stages_take_an_empty_corpus(spark, odd):
     docs = spark.read.parquet(os.path.join(odd, "documents.parquet")).limit(0)
     for _, stage in corpus_pipeline.STAGES:

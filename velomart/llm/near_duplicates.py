@@ -115,6 +115,15 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     to nothing and names its own class.  Rows with a null or repeated id are documents of
     their own; a class of null ids only has a null name.  Further columns are ignored.
     """
+    return document_classes(docs, similarity, recall, words, doc_id, text).select("doc_id", "class_id", "n_links")
+
+
+def document_classes(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL, words: int = WORDS,
+                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """What ``similar_documents`` returns, with the texts' hashes: ``key`` of the row, ``class_key`` of the one that names the class.
+
+    The two ids and the two hashes are equal in one document of every class, which may be repeated.
+    """
     checkpoint_root(docs.sparkSession)
     bands, rows = band_shape(similarity, recall)
     keyed = of_texts(docs).select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("key"), F.col(text).alias("text"))
@@ -160,8 +169,10 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: f
         .join(groups.withColumnRenamed("node", "key"), "key", "left") \
         .select("key", F.coalesce("component", "key").alias("component"), "first_id",
                 (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
-    named = joined.join(joined.groupBy("component").agg(F.min("first_id").alias("class_id")), "component") \
-        .select("key", "class_id", "n_links", F.lit(True).alias("classed"))
+    first = joined.groupBy("component").agg(F.min(F.struct(F.isnull("first_id"), "first_id", "key")).alias("first"))
+    named = joined.select("component", "key", "n_links").join(first, "component") \
+        .select("key", F.col("first.first_id").alias("class_id"), F.col("first.key").alias("class_key"), "n_links", F.lit(True).alias("classed"))
     return keyed.select("doc_id", "key").join(named, "key", "left").select(
-        "doc_id", F.when(F.col("classed"), F.col("class_id")).otherwise(F.col("doc_id")).alias("class_id"),
+        "doc_id", "key", F.when(F.col("classed"), F.col("class_id")).otherwise(F.col("doc_id")).alias("class_id"),
+        F.coalesce("class_key", "key").alias("class_key"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"))
