@@ -34,15 +34,25 @@ STRAY, STRAY_SHARE = 0.3, 0.02
 CHUNK = 128
 
 _BAND_BITS = 56  # a bucket key is the band's number above, and a hash of the band's rows below
+MOST_BANDS = 127
 
 
 def band_shape(similarity: float, recall: float, stray: float = STRAY, share: float = STRAY_SHARE) -> tuple[int, int]:
-    """(bands, rows): the fewest rows for which ``recall`` holds at ``similarity`` and ``share`` at ``stray``."""
+    """(bands, rows): the fewest rows for which ``recall`` holds at ``similarity`` and ``share`` at ``stray``.
+
+    Where that takes more bands than a bucket key can number, fewer rows keep the recall and let more texts meet in vain.
+    """
+    shape = None
     for rows in range(1, 33):
         bands = max(1, math.ceil(math.log(1 - recall) / math.log(1 - similarity ** rows))) if similarity < 1 else 1
+        if bands > MOST_BANDS:
+            break
+        shape = bands, rows
         if 1 - (1 - stray ** rows) ** bands <= share or bands > 100:
-            return min(bands, 127), rows
-    return bands, rows
+            break
+    if shape is None:
+        raise ValueError(f"a recall of {recall} at a similarity of {similarity} takes more than {MOST_BANDS} bands")
+    return shape
 
 
 def band_hashes(grams: np.ndarray, bands: int, rows: int) -> np.ndarray:
