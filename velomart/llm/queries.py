@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomart.llm import bpe, exact_search, graph_search, language, licences, mixing, near_duplicates, repeated_passages, secrets
+from velomart.llm import (
+    bpe,
+    exact_search,
+    fingerprints,
+    graph_search,
+    infilling,
+    language,
+    licences,
+    mixing,
+    near_duplicates,
+    repeated_passages,
+    secrets,
+    spellings,
+)
 from velomart.session import checkpoint_root
 
 
@@ -70,3 +83,18 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document."""
     return language.language_report(_read(spark, folder, "documents"))
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, and how near they are."""
+    return fingerprints.edited_likeness(_read(spark, folder, "documents"))
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document becomes a fill-in-the-middle training text, with digests of that text and of the restored one."""
+    return infilling.infilling_digest(_read(spark, folder, "documents"))
+
+
+def word_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The usual form of every misspelt word."""
+    return spellings.spelling_variants(_read(spark, folder, "documents"))
