@@ -1,5 +1,7 @@
 import datetime as dt
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same_rows
@@ -55,6 +57,23 @@ def test_windows_load_every_record_once_and_reruns_add_nothing(spark, sf001, tmp
     assert_same_rows(read_loaded(store), SILVER_TRIPS_LANDED_SQL, sf001)
 
 
+@pytest.mark.parametrize("zone", ["Asia/Tokyo", "America/New_York"])
+def test_windows_out_of_order_with_gaps_and_overlaps_lose_nothing_in_any_time_zone(spark, sf001, tmp_path, monkeypatch, zone):
+    trips = read_raw(spark, sf001, "trips")
+    store = TableStore(spark, str(tmp_path / "order"))
+    days = [dt.datetime(2020, 12, 1), dt.datetime(2022, 1, 1), dt.datetime(2023, 3, 26), dt.datetime(2024, 1, 1), dt.datetime(2026, 1, 1)]
+    monkeypatch.setenv("TZ", zone)
+    time.tzset()
+    try:
+        for a, b in ((0, 1), (3, 4), (1, 2), (0, 3)):
+            assert load_window(store, trips, days[a], days[b])
+        assert not load_window(store, trips, days[0], days[4].replace(tzinfo=dt.timezone.utc))
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert_same_rows(read_loaded(store), SILVER_TRIPS_LANDED_SQL, sf001)
+
+
 def test_window_filter_reaches_the_scan(spark, sf001):
     trips = read_raw(spark, sf001, "trips")
     plan = landed_between(trips, dt.datetime(2022, 1, 1), dt.datetime(2022, 2, 1))._jdf.queryExecution() \

@@ -6,10 +6,12 @@ batches: the one that landed last, ties going to the greater raw text.  That cho
 commutative and idempotent, so neither the batches' boundaries nor a batch applied twice
 changes the result, and a reader sees a batch whole or not at all.
 
-``load_window`` appends the records that landed in ``(t0, t1]`` as a part of the
-silver table.  The filter on ``landed_at`` reaches the Parquet scan, parts are
-complete only once committed, and a window already committed is not loaded again, so
-a rerun after a stop neither loses nor doubles rows.
+``load_window`` appends the records that landed in ``(t0, t1]`` as parts of the silver
+table, one for each stretch of time that no committed part covers yet.  So windows may
+come in any order, overlap or leave gaps to be filled later, and a rerun after a stop
+neither loses nor doubles rows.  The filter on ``landed_at`` reaches the Parquet scan.
+
+Times without a zone are taken as UTC, whatever the clock of the machine.
 """
 
 from __future__ import annotations
@@ -48,44 +50,56 @@ def read_current(store: TableStore, name: str = "trips_current") -> DataFrame:
     return typed(latest_records(store.read_all("silver", name)))
 
 
+def _micros(t: dt.datetime) -> int:
+    """Microseconds since the epoch."""
+    aware = t if t.tzinfo else t.replace(tzinfo=dt.timezone.utc)
+    return (aware - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+
+
+def _landed_between(raw_trips: DataFrame, start: int, end: int) -> DataFrame:
+    return raw_trips.where((F.col("landed_at") > F.timestamp_micros(F.lit(start))) & (F.col("landed_at") <= F.timestamp_micros(F.lit(end))))
+
+
 def landed_between(raw_trips: DataFrame, t0: dt.datetime, t1: dt.datetime) -> DataFrame:
     """Raw records with t0 < landed_at <= t1 (a filter Spark pushes into the scan)."""
-    return raw_trips.where((F.col("landed_at") > F.lit(t0)) & (F.col("landed_at") <= F.lit(t1)))
+    return _landed_between(raw_trips, _micros(t0), _micros(t1))
 
 
-def _window_tag(t1: dt.datetime) -> int:
-    return int(t1.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000) if t1.tzinfo is None \
-        else int(t1.timestamp() * 1_000_000)
+def _uncovered(start: int, end: int, loaded: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The stretches of (start, end] outside all of ``loaded``, which is sorted."""
+    open_ = []
+    for a, b in loaded:
+        if start < min(a, end):
+            open_.append((start, min(a, end)))
+        start = max(start, b)
+    return open_ + [(start, end)] * (start < end)
 
 
 def load_window(store: TableStore, raw_trips: DataFrame, t0: dt.datetime, t1: dt.datetime,
                 name: str = "trips_incremental") -> bool:
     """Append the silver rows of records landed in (t0, t1] that no earlier load has stored.
 
-    A load starts at the high-water mark where that lies behind ``t0``.  Returns False,
-    loading nothing, when the mark has reached ``t1``.
+    Returns False, loading nothing, when earlier loads cover the whole window.  Run one
+    load of a table at a time.
     """
-    mark = high_water_mark(store, name)
-    if mark is not None and mark >= _window_tag(t1):
-        return False
-    if mark is not None and mark > _window_tag(t0):
-        t0 = dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=mark)
-    part = f"{name}/{_window_tag(t0)}_{_window_tag(t1)}"
-    store.write(typed(landed_between(raw_trips, t0, t1)), "silver", part, tag=_window_tag(t1))
-    return True
+    missing = _uncovered(_micros(t0), _micros(t1), loaded_windows(store, name))
+    for start, end in missing:
+        store.write(typed(_landed_between(raw_trips, start, end)), "silver", f"{name}/{start}_{end}", tag=end)
+    return bool(missing)
 
 
-def high_water_mark(store: TableStore, name: str = "trips_incremental") -> int | None:
-    """End of the latest committed window, in microseconds since the epoch (UTC)."""
+def loaded_windows(store: TableStore, name: str = "trips_incremental") -> list[tuple[int, int]]:
+    """Start and end of every committed part in time order, in microseconds since the epoch."""
     hpath, fs = store._fs(store.path("silver", name))
     if not fs.exists(hpath):
-        return None
-    ends = []
-    for status in fs.listStatus(hpath):
-        part = status.getPath().getName()
-        if "_" in part and store.exists("silver", f"{name}/{part}"):
-            ends.append(int(part.split("_")[1]))
-    return max(ends) if ends else None
+        return []
+    parts = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return sorted(tuple(map(int, part.split("_"))) for part in parts if "_" in part and store.exists("silver", f"{name}/{part}"))
+
+
+def high_water_mark(store: TableStore, name: str = "trips_incremental") -> int | None:
+    """End of the latest committed window, in microseconds since the epoch; None before the first load."""
+    return max((end for _, end in loaded_windows(store, name)), default=None)
 
 
 def read_loaded(store: TableStore, name: str = "trips_incremental") -> DataFrame:

@@ -253,15 +253,18 @@ def quarantine_split(spark: SparkSession, folder: str) -> DataFrame:
     return write_quarantine(_scratch_store(spark, "quarantine"), quarantine_bad_trips(spark, folder))
 
 
-def _landing_windows(trips: DataFrame, parts: int):
+def _landing_windows(trips: DataFrame, parts: int) -> list[tuple]:
+    """``parts`` equal windows that together hold every arrival; an empty one where there is none."""
     import datetime as dt
 
     from pyspark.sql import functions as F
 
-    lo, hi = trips.agg(F.min("landed_at"), F.max("landed_at")).first()
-    step = (hi - lo) / parts
-    edges = [lo - dt.timedelta(microseconds=1)] + [lo + step * i for i in range(1, parts)] + [hi]
-    return list(zip(edges[:-1], edges[1:]))
+    first, last = trips.agg(F.min(F.unix_micros("landed_at")), F.max(F.unix_micros("landed_at"))).first()
+    first, last = (0, 0) if first is None else (first, last)
+    ends = [first - 1] + [first + (last - first) * i // parts for i in range(1, parts)] + [last]
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    times = [epoch + dt.timedelta(microseconds=end) for end in ends]
+    return list(zip(times[:-1], times[1:]))
 
 
 def upsert_silver_trips(spark: SparkSession, folder: str, batches: int = 6) -> DataFrame:
