@@ -8,6 +8,8 @@ run many reports over one build, refresh a warehouse and pass its star
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from velomart.plans import analytics, history, operations, quality, reports
@@ -215,6 +217,16 @@ def station_outages(spark: SparkSession, folder: str) -> DataFrame:
     return operations.station_outages(raw(spark, folder, "station_status"))
 
 
+def alternative_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations close to each outage that could still help."""
+    return operations.alternative_stations(raw(spark, folder, "station_status"), raw(spark, folder, "station_records"))
+
+
+def bikes_in_use(spark: SparkSession, folder: str) -> DataFrame:
+    """The most bikes ridden at once in every hour."""
+    return operations.bikes_in_use(current(spark, folder))
+
+
 def overdue_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Trips far longer than their planned route explains."""
     return operations.overdue_trips(current(spark, folder), raw(spark, folder, "trip_routes"))
@@ -255,8 +267,6 @@ def quarantine_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def _landing_windows(trips: DataFrame, parts: int) -> list[tuple]:
     """``parts`` equal windows that together hold every arrival; an empty one where there is none."""
-    import datetime as dt
-
     from pyspark.sql import functions as F
 
     first, last = trips.agg(F.min(F.unix_micros("landed_at")), F.max(F.unix_micros("landed_at"))).first()
@@ -314,6 +324,20 @@ def trip_duration_model(spark: SparkSession, folder: str) -> DataFrame:
     return trip_length_model(current(spark, folder), silver(spark, folder, "riders"))
 
 
+def station_rebalancing_plan(spark: SparkSession, folder: str, start: dt.datetime = dt.datetime(2024, 12, 17)) -> DataFrame:
+    """Bikes to bring to or take from each station in every hour of the week from ``start`` on."""
+    from velomart.plans.rebalancing import rebalancing_plan
+
+    return rebalancing_plan(raw(spark, folder, "trips"), raw(spark, folder, "station_status"), start)
+
+
+def rider_churn_risk(spark: SparkSession, folder: str, start: dt.datetime = dt.datetime(2024, 11, 1)) -> DataFrame:
+    """Each rider's probability of staying away for 60 days from ``start`` on, and whether they did."""
+    from velomart.plans.churn import churn_risk
+
+    return churn_risk(raw(spark, folder, "trips"), start)
+
+
 def station_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     from velomart.plans.models import station_demand_forecast as forecast
 
