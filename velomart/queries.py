@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velomart.plans import analytics, history, operations, quality, reports
+from velomart.plans import analytics, history, networks, operations, people, quality, reports
 from velomart.plans import gold as gold_plans
 from velomart.plans.warehouse import current, raw, silver, star
 from velomart.operators.keys import dense_keys_at_scale
@@ -232,6 +232,16 @@ def overdue_trips(spark: SparkSession, folder: str) -> DataFrame:
     return operations.overdue_trips(current(spark, folder), raw(spark, folder, "trip_routes"))
 
 
+def station_travel_times(spark: SparkSession, folder: str) -> DataFrame:
+    """The quickest chains of rides from the busiest stations."""
+    return networks.station_travel_times(current(spark, folder))
+
+
+def frequent_station_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """Chains of stations that many riders ride within a day."""
+    return networks.frequent_station_chains(current(spark, folder))
+
+
 # --- jobs that store tables (under a fresh folder of the shared checkpoint root)
 
 
@@ -265,6 +275,13 @@ def quarantine_split(spark: SparkSession, folder: str) -> DataFrame:
     return write_quarantine(_scratch_store(spark, "quarantine"), quarantine_bad_trips(spark, folder))
 
 
+def riders_in_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a summary of each day's riders; from these, the riders of every week, month and year."""
+    store = _scratch_store(spark, "daily-riders")
+    people.store_daily_riders(store, current(spark, folder))
+    return people.riders_in_periods(store)
+
+
 def _landing_windows(trips: DataFrame, parts: int) -> list[tuple]:
     """``parts`` equal windows that together hold every arrival; an empty one where there is none."""
     from pyspark.sql import functions as F
