@@ -8,8 +8,8 @@ count again.  All steps are built-in column functions; no row leaves its partiti
 
 Covered are Apache-2.0, MIT, ISC, 0BSD, BSD-2-Clause, BSD-3-Clause, MPL-2.0, GPL-2.0,
 GPL-3.0, LGPL-2.1, LGPL-3.0, AGPL-3.0, CC0-1.0, the Unlicense and the six Creative Commons
-licences 4.0: by their usual header or text, by short notices and by SPDX tags.  Texts under
-other licences, or in other words, have none.
+licences 4.0: by their usual header or text, by the title of the full text, by short notices
+and by SPDX tags.  Texts under other licences, or in other words, have none.
 """
 
 from __future__ import annotations
@@ -106,6 +106,15 @@ _NAMES = {
        for short, long in (("BY", ""), ("BY-SA", "sharealike "), ("BY-NC", "noncommercial "), ("BY-ND", "noderivatives "),
                            ("BY-NC-SA", "noncommercial sharealike "), ("BY-NC-ND", "noncommercial noderivatives "))},
 }
+#: When the full texts of the GNU licences are dated in their titles.
+_DATED = {"GPL-2.0": "june 1991", "GPL-3.0": "29 june 2007", "LGPL-2.1": "february 1999", "LGPL-3.0": "29 june 2007", "AGPL-3.0": "19 november 2007"}
+SENTENCES["apache-title"] = tuple(f"apache license version 2 0 january 2004{at}" for at in ("", " http www apache org licenses", " https www apache org licenses"))
+RULES += (("Apache-2.0", ("apache-title",)),)
+for _id, _name, _version in _GNU:
+    # The full text ends with the header to put into one's files, which grants nothing here.
+    _title, _header = f"{_id}-title".lower(), "gpl-free" if _id == "GPL-3.0" else f"{_id}-or-later".lower()
+    SENTENCES[_title] = f"gnu {_name} public license version {_version} {_DATED[_id]}"
+    RULES = ((f"{_id}-only", (_title, _header)), *RULES, (f"{_id}-only", (_title,)))
 for _id, _name, _version in _GNU:
     _short = _id.split("-")[0].lower()
     _NAMES[f"{_id}-only"] = tuple(f"{title}{_version}{end}" for end in ("", " license") for title in (
@@ -117,8 +126,11 @@ for _id in dict.fromkeys([*_NAMES, *(licence for licence, _ in RULES)]):
         for terms in ("", "the ", "the terms of the ") for name in _NAMES.get(_id, ())))
     RULES += ((_id, (f"{_id}-named".lower(),)),)
 
-#: A sentence ends at a stop before white space, and at a line that is empty but for comment marks.
-_ENDS = r"(?<=[.!?:])(?<!License-Identifier:)\s+|\n[\s*#/;%-]*\n"
+#: A sentence ends at a stop before white space, and at a line that is empty but for comment marks; not after a holder's name such as "Example Inc.".
+_ENDS = r"""(?<=[.!?:])(?<!License-Identifier:)\s+(?![\s*#/;%`'"-]*(?i:nor the name|and contributors|as is))|\n[\s*#/;%-]*\n"""
+#: Where known sentences name a holder, and what stands there in SENTENCES.
+_HOLDERS = (("^neither the name of .+ nor the names of (?:its|the|their) contributors", "neither the name of the copyright holder nor the names of its contributors"),
+            ("^this software is provided by .+ as is and any express", "this software is provided by the copyright holders and contributors as is and any express"))
 #: How sentences begin that say the same of a file, a program or a library.
 _OPENING = ("^(?:(?:this|the) (?:file|program|library|software|work|code|source code|project|package|module|document|documentation|repository|text|content) "
             "(?:is|are) )?(?:free software (?=you can ))?")
@@ -137,7 +149,10 @@ def sentence_ids(text: Column, sentences: dict[str, str | tuple[str, ...]] = SEN
     known = F.create_map(*(F.lit(x) for pair in names.items() for x in pair))
 
     def normal(s: Column) -> Column:
-        return F.regexp_replace(F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")), _OPENING, "")
+        plain = F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " "))
+        for named, known_as in _HOLDERS:
+            plain = F.regexp_replace(plain, named, known_as)
+        return F.regexp_replace(plain, _OPENING, "")
 
     def is_known(s: Column) -> Column:
         return s.isin(*names)
