@@ -27,10 +27,10 @@ from velomart.plans.star_sql import statement
 # ----------------------------------------------------------------------------- helpers
 
 
-def _start_dates(star: Star) -> DataFrame:
-    """fact_trips with the calendar date behind ``started_at_date_id`` as ``start_date``."""
+def _start_dates(star: Star, trips: DataFrame | None = None) -> DataFrame:
+    """fact_trips (or ``trips`` made from it) with the calendar date behind ``started_at_date_id`` as ``start_date``."""
     dates = F.broadcast(star.dim_dates.select(F.col("date_id").alias("_sdid"), F.col("date").alias("start_date")))
-    f = star.fact_trips
+    f = star.fact_trips if trips is None else trips
     return f.join(dates, f["started_at_date_id"] == dates["_sdid"], "left").drop("_sdid")
 
 
@@ -188,28 +188,29 @@ def spend_by_year(star: Star) -> DataFrame:
 
 
 def spend_by_signup_age(star: Star) -> DataFrame:
-    """Total paid per payer's age (365-day periods) when the account opened; all riders."""
+    """Total paid per payer's age (365-day periods) when the account opened; all riders.
+
+    Payments are summed per rider before they meet the rider records.
+    """
     ages = _multiplicity(
         star.dim_riders.select("rider_id", age_years("birthday", "account_start_date").alias("age")),
         "rider_id", {"age": "age_at_account_start"},
     )
-    p = star.fact_payments.select("payment_id", "rider_id", "amount")
-    p = left_join_spread_nulls(p, ages, "rider_id", "_rider_id")
+    p = left_join_spread_nulls(lifetime_spend(star), ages, "_pid", "_rider_id")
     w = F.coalesce(F.col("_w_rider_id"), F.lit(1))
     return p.groupBy("age_at_account_start") \
-        .agg(F.sum(F.col("amount").cast("double") * w).alias("amount_spent_age")) \
+        .agg(F.sum(F.col("_spend") * w).alias("amount_spent_age")) \
         .orderBy(F.col("age_at_account_start").asc_nulls_first())
 
 
 # ------------------------------------------------------------------ member spend reports
 
 
-def _member_trips(star: Star) -> DataFrame:
-    """Fact rows of member riders with ``_r``, the number of member records of the rider."""
-    members = members_only(star.dim_riders).groupBy(F.col("rider_id").alias("_mid")) \
-        .agg(F.count(F.lit(1)).alias("_r"))
-    f = _start_dates(star).select("rider_id", "started_at_date_id", "start_date", "trip_duration")
-    return f.join(members, f["rider_id"] == members["_mid"], "inner").drop("_mid")
+def _members_with_spend(rides: DataFrame, star: Star) -> DataFrame:
+    """Rows of ``rides``, already few for each rider, of those who are members, with ``_spend`` and ``_r``, the number of their member records."""
+    members = members_only(star.dim_riders).groupBy(F.col("rider_id").alias("_mid")).agg(F.count(F.lit(1)).alias("_r"))
+    priced = members.join(lifetime_spend(star), F.col("_mid") == F.col("_pid"), "left")
+    return rides.join(priced, rides["rider_id"] == priced["_mid"]).drop("_mid", "_pid")
 
 
 def lifetime_spend(star: Star) -> DataFrame:
@@ -225,12 +226,11 @@ def _periods(year: bool) -> list[Column]:
 
 def _member_rides(star: Star, year: bool) -> DataFrame:
     keys = ["rider_id", "year", "month"] if year else ["rider_id", "month"]
-    per_day = _member_trips(star).groupBy("rider_id", *_periods(year), "started_at_date_id") \
-        .agg(F.sum("_r").alias("_n"))
-    per_period = per_day.groupBy(*keys).agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("number_of_trips"))
-    spend = lifetime_spend(star)
-    out = per_period.join(spend, per_period["rider_id"] == spend["_pid"], "left")
-    return out.select(*keys, (F.col("_spend") * F.col("_n") / F.col("number_of_trips")).alias("amount_spent"),
+    days = star.fact_trips.where("rider_id is not null").groupBy("rider_id", "started_at_date_id").agg(F.count(F.lit(1)).alias("_n"))
+    per_period = _start_dates(star, days).groupBy("rider_id", *_periods(year)) \
+        .agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("number_of_trips"))
+    out = _members_with_spend(per_period, star)
+    return out.select(*keys, (F.col("_spend") * F.col("_n") * F.col("_r") / F.col("number_of_trips")).alias("amount_spent"),
                       "number_of_trips")
 
 
@@ -247,11 +247,9 @@ def member_rides_by_month(star: Star) -> DataFrame:
 
 def _member_minutes(star: Star, year: bool) -> DataFrame:
     keys = ["rider_id", "year", "month"] if year else ["rider_id", "month"]
-    per_len = _member_trips(star).groupBy("rider_id", *_periods(year), "trip_duration") \
-        .agg(F.sum("_r").alias("_k"))
-    spend = lifetime_spend(star)
-    priced = per_len.join(spend, per_len["rider_id"] == spend["_pid"], "left") \
-        .withColumn("amount_spent", F.col("_spend") * F.col("_k"))
+    trips = star.fact_trips.where("rider_id is not null").select("rider_id", "started_at_date_id", "trip_duration")
+    per_len = _start_dates(star, trips).groupBy("rider_id", *_periods(year), "trip_duration").agg(F.count(F.lit(1)).alias("_k"))
+    priced = _members_with_spend(per_len, star).withColumn("amount_spent", F.col("_spend") * F.col("_k") * F.col("_r"))
     return priced.groupBy(*keys, "amount_spent") \
         .agg(F.sum(F.col("trip_duration").cast("long")).alias("total_trip_duration"))
 
@@ -290,12 +288,15 @@ def spend_rollup(star: Star) -> DataFrame:
 
 
 def member_vs_casual_monthly(star: Star) -> DataFrame:
-    """Trips, minutes and distinct riders per start year-month and membership."""
-    f = _start_dates(star).select("rider_id", "start_date", "trip_duration")
-    f = _membership(f, star)
-    return f.groupBy(F.year("start_date").alias("year"), F.month("start_date").alias("month"), "is_member").agg(
-        F.sum("_w").cast("long").alias("trips"),
-        F.sum(F.col("trip_duration").cast("long") * F.col("_w")).alias("minutes"),
+    """Trips, minutes and distinct riders per start year-month and membership.
+
+    Trips are summed per rider and month before they meet the rider records.
+    """
+    month = ["rider_id", F.year("start_date").alias("year"), F.month("start_date").alias("month")]
+    by_rider = _start_dates(star).groupBy(*month).agg(F.count(F.lit(1)).alias("_trips"), F.sum("trip_duration").alias("_minutes"))
+    return _membership(by_rider, star).groupBy("year", "month", "is_member").agg(
+        F.sum(F.col("_trips") * F.col("_w")).alias("trips"),
+        F.sum(F.col("_minutes") * F.col("_w")).alias("minutes"),
         F.count_distinct("rider_id").alias("riders"),
     )
 
