@@ -1,7 +1,10 @@
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from velomart import queries as q
-from velomart.plans.models import area_under_roc, membership_labels
+from velomart.plans.analytics import station_flow_rank, station_hourly_starts
+from velomart.plans.models import area_under_roc, membership_labels, station_demand_forecast, station_zones, trip_length_model
 from velomart.plans.warehouse import silver
 
 
@@ -29,18 +32,39 @@ def test_zones_cover_located_stations(spark, sf001):
     assert zones.where(F.col("km_from_center") > 100).count() == 0
 
 
-def test_trip_model_predicts_every_started_trip(spark, sf001):
-    out = q.trip_duration_model(spark, sf001)
-    started = q.dedupe_trips(spark, sf001).where(F.col("started_at").isNotNull()).count()
-    assert out.count() == started
-    assert out.where(F.col("predicted_minutes").isNull()).count() == 0
-
-
-def test_forecast_covers_the_horizon(spark, sf001):
-    fc = q.station_demand_forecast(spark, sf001)
-    hours = fc.select("hour_start").distinct().count()
-    assert 0 < hours <= 7 * 24
-    assert fc.where(F.col("forecast_starts") < 0).count() == 0
+def test_trip_model_beats_the_mean_and_median_on_held_out_trips(spark, data_root):
+    out = q.trip_duration_model(spark, f"{data_root}/sf0.01").cache()
+    started = q.dedupe_trips(spark, f"{data_root}/sf0.01").where(F.col("started_at").isNotNull()).count()
+    assert out.count() == started and out.where(F.col("predicted_minutes").isNull()).count() == 0
+    known = out.where("holdout and minutes is not null")
+    mean, median = out.where("not holdout").agg(F.avg("minutes"), F.median("minutes")).first()
+    miss = known.agg(*(F.avg(F.abs(F.col("minutes") - p)) for p in (F.col("predicted_minutes"), F.lit(mean), F.lit(median)))).first()
+    assert miss[0] < 0.9 * min(miss[1], miss[2])
+
+
+def test_forecast_follows_the_week_and_the_season(spark):
+    first = dt.datetime(2022, 1, 3)
+    def starts(at):  # busy at 8 on workdays, and twice as busy from June on
+        return (2 if at.month >= 6 else 1) * (12 if at.hour == 8 and at.weekday() < 5 else 2)
+
+    hours = [first + dt.timedelta(hours=h) for h in range((dt.datetime(2024, 6, 1) - first).days * 24)]
+    table = spark.createDataFrame([(s, at, share * starts(at)) for at in hours for s, share in (("a", 3), ("b", 1))],
+                                  "start_station_id string, hour_start timestamp, starts bigint")
+    found = station_demand_forecast(table).collect()
+    assert len(found) == 2 * 7 * 24 and min(r.hour_start for r in found) == dt.datetime(2024, 6, 1)
+    real = [(3 if r.start_station_id == "a" else 1) * starts(r.hour_start) for r in found]
+    flat = sum(real) / len(real)
+    assert sum((r.forecast_starts - x) ** 2 for r, x in zip(found, real)) < 0.2 * sum((flat - x) ** 2 for x in real)
+    assert abs(sum(r.forecast_starts for r in found) / sum(real) - 1) < 0.2
+
+
+def test_models_and_ranks_of_empty_tables(spark, sf001):
+    current, riders = q.dedupe_trips(spark, sf001).limit(0), silver(spark, sf001, "riders").limit(0)
+    stations = silver(spark, sf001, "stations").limit(0)
+    routes = spark.createDataFrame([], "trip_id string, purpose string, distance_m bigint")
+    for made in (trip_length_model(current, riders, routes, stations), station_zones(stations), station_flow_rank(current),
+                 station_demand_forecast(station_hourly_starts(current))):
+        assert made.count() == 0
 
 
 def _plan(df):

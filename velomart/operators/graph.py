@@ -38,6 +38,8 @@ def flow_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> Da
         .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
     nodes = nodes.repartition(parts, "node").checkpoint(eager=True)
     n = nodes.count()
+    if not n:
+        return nodes.select("node", F.lit(0.0).alias("rank"))
 
     ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
     dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]

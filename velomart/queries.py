@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from velomart.plans import analytics, history, networks, operations, people, quality, reports
 from velomart.plans import gold as gold_plans
-from velomart.plans.warehouse import current, raw, silver, star
+from velomart.plans.warehouse import current, open_star, raw, silver, star
 from velomart.operators.keys import dense_keys_at_scale
 from velomart.sources.raw import RAW_TABLES
 
@@ -125,11 +125,16 @@ member_minutes_by_month = _report("member_minutes_by_month")
 weekday_hour_profile = _report("weekday_hour_profile")
 spend_rollup = _report("spend_rollup")
 member_vs_casual_monthly = _report("member_vs_casual_monthly")
-star_integrity_report = _report("star_integrity_report")
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quality_report(star(spark, folder))
+    """The warehouse's checks over a stored star, so that each table is built once."""
+    return quality.quality_report(_stored_star(spark, folder))
+
+
+def star_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Null, orphan and repeated keys of both facts of a stored star."""
+    return reports.star_integrity_report(_stored_star(spark, folder))
 
 
 def validate_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,6 +264,15 @@ def _store_silver(store, spark: SparkSession, folder: str) -> None:
     write_tables(store, "silver", {name: silver(spark, folder, name) for name in ENTITIES}, SILVER)
 
 
+def _stored_star(spark: SparkSession, folder: str) -> gold_plans.Star:
+    from velomart.plans.pipeline import build_gold as write_gold
+
+    store = _scratch_store(spark, "warehouse")
+    _store_silver(store, spark, folder)
+    write_gold(store)
+    return open_star(store)
+
+
 def build_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Type the raw exports into stored silver, then write the star: (table_name, rows)."""
     from velomart.plans.pipeline import gold_counts
@@ -338,7 +352,8 @@ def station_coordinate_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def trip_duration_model(spark: SparkSession, folder: str) -> DataFrame:
     from velomart.plans.models import trip_length_model
 
-    return trip_length_model(current(spark, folder), silver(spark, folder, "riders"))
+    return trip_length_model(current(spark, folder), silver(spark, folder, "riders"), raw(spark, folder, "trip_routes"),
+                             silver(spark, folder, "stations"))
 
 
 def station_rebalancing_plan(spark: SparkSession, folder: str, start: dt.datetime = dt.datetime(2024, 12, 17)) -> DataFrame:
