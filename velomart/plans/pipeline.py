@@ -10,12 +10,11 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from velomart.plans.gold import build_star
 from velomart.plans.silver import silver_payments, silver_riders, silver_stations, silver_trips
 from velomart.schemas import BRONZE, GOLD, LAYERS, SILVER
-from velomart.session import use_warehouse_conf
+from velomart.session import checkpoint_root, use_warehouse_conf
 from velomart.sources.csv import scan_csv, scan_zipped_csv
 from velomart.sources.tables import TableStore
 
@@ -114,8 +113,12 @@ def gold_counts(store: TableStore) -> DataFrame:
 
 
 def write_quarantine(store: TableStore, tagged: DataFrame) -> DataFrame:
-    """Store tagged trip records in one pass as ``silver/trips_checked``, whose partitions
-    ``quarantined=false`` and ``quarantined=true`` hold the clean and the bad ones; the table."""
-    split = tagged.withColumn("quarantined", F.col("reason").isNotNull())
-    store.write(split, "silver", "trips_checked", partition_by=("quarantined",))
-    return store.read("silver", "trips_checked").drop("quarantined")
+    """Store tagged trip records as two tables, ``silver/trips_clean`` and ``silver/trips_quarantined``; the rows of both.
+
+    Records are tagged once; both tables are written from a checkpoint of that.
+    """
+    checkpoint_root(store.spark)
+    checked = tagged.checkpoint()
+    parts = {"trips_clean": checked.where("reason is null"), "trips_quarantined": checked.where("reason is not null")}
+    write_tables(store, "silver", parts)
+    return store.read("silver", "trips_clean").unionByName(store.read("silver", "trips_quarantined"))

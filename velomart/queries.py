@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velomart.plans import analytics, history, networks, operations, people, quality, reports
+from velomart.plans import analytics, history, networks, operations, people, quality, release, reports
 from velomart.plans import gold as gold_plans
 from velomart.plans.warehouse import current, open_star, raw, silver, star
 from velomart.operators.keys import dense_keys_at_scale
@@ -289,6 +289,18 @@ def quarantine_split(spark: SparkSession, folder: str) -> DataFrame:
     return write_quarantine(_scratch_store(spark, "quarantine"), quarantine_bad_trips(spark, folder))
 
 
+def repair_raw_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all four exports typed after repair; every value that typing would have lost."""
+    from velomart.plans.repairs import repair_raw_exports as repair
+
+    return repair(_scratch_store(spark, "repaired"), {table: raw(spark, folder, table) for table in RAW_TABLES})
+
+
+def open_trip_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and return the trips that can be published without showing a rider."""
+    return release.publish_open_trips(_scratch_store(spark, "release"), current(spark, folder))
+
+
 def riders_in_period(spark: SparkSession, folder: str) -> DataFrame:
     """Store a summary of each day's riders; from these, the riders of every week, month and year."""
     store = _scratch_store(spark, "daily-riders")
