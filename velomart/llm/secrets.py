@@ -43,6 +43,17 @@ def _touches(spans: list[Span], start: int, end: int) -> bool:
     return i > 0 and spans[i - 1][1] > start
 
 
+def _apart(spans: list[Span]) -> list[Span]:
+    """``spans`` in order, overlapping ones made one."""
+    apart: list[Span] = []
+    for start, end in sorted(spans):
+        if apart and start < apart[-1][1]:
+            apart[-1] = apart[-1][0], max(end, apart[-1][1])
+        else:
+            apart.append((start, end))
+    return apart
+
+
 def find_spans(text: str | None, reach: int = REACH) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every credential part in ``text``, by start, then kind; end exclusive."""
     if not text:
@@ -53,16 +64,10 @@ def find_spans(text: str | None, reach: int = REACH) -> list[tuple[str, int, int
         "access": [m.span() for m in _ACCESS.finditer(text)] if "AKIA" in text else [],
         "hex": [m.span() for m in _HEX.finditer(text)],
     }
-    plain = sorted({s for spans in found.values() for s in spans})
+    plain = _apart([s for spans in found.values() for s in spans])
     logins = [m.span() for m in _LOGIN.finditer(text)] if assigns else []
     if plain or logins:
-        apart: list[Span] = []
-        for start, end in plain:
-            if apart and start < apart[-1][1]:
-                apart[-1] = apart[-1][0], max(end, apart[-1][1])
-            else:
-                apart.append((start, end))
-        weak = {kind: [s for s in spans if not _touches(apart, *s)] for kind, spans in (
+        weak = {kind: [s for s in spans if not _touches(plain, *s)] for kind, spans in (
             ("word", [m.span() for m in _WORD.finditer(text)]), ("login", logins),
             ("endpoint", [m.span() for m in _ENDPOINT.finditer(text)] if assigns else []))}
         found |= _complete(text, found, weak, reach)
@@ -73,14 +78,14 @@ def find_spans(text: str | None, reach: int = REACH) -> list[tuple[str, int, int
 def _complete(text: str, plain: dict[str, list[Span]], weak: dict[str, list[Span]], reach: int) -> dict[str, list[Span]]:
     """The weak parts that others complete within ``reach`` characters of the same paragraph."""
     breaks = [m.start() for m in _PARAGRAPH.finditer(text)]
-    identifiers = sorted(plain["access"] + weak["login"])
-    secrets = sorted(plain["assign"] + plain["hex"] + weak["word"])
+    identifiers = _apart(plain["access"] + weak["login"])
+    secrets = _apart(plain["assign"] + plain["hex"] + weak["word"])
 
     def beside(spans: list[Span], part: Span) -> bool:
-        i = bisect_left(spans, part)
+        i = bisect_left(spans, part)  # as they lie apart, the nearest ones stand here
         return any(max(a, part[0]) - min(b, part[1]) <= reach
                    and bisect_left(breaks, min(a, part[0])) == bisect_left(breaks, max(a, part[0]))
-                   for a, b in spans[max(0, i - 1):i + 2] if (a, b) != part)
+                   for a, b in spans[max(0, i - 1):i + 1])
 
     return {
         "word": [s for s in weak["word"] if beside(identifiers, s)],
