@@ -1,6 +1,7 @@
 import csv
 
 import edge
+from velomart import queries
 from velomart.plans import pipeline
 from velomart.schemas import GOLD, LAYERS
 from velomart.sources.tables import TableStore
@@ -45,3 +46,11 @@ def test_rerun_after_a_stop_completes_the_refresh(spark, tmp_path):
     reference = TableStore(spark, str(tmp_path / "clean"))
     pipeline.refresh_warehouse(reference, landing)
     assert _gold_rows(store) == _gold_rows(reference)
+
+
+def test_quarantined_trips_have_a_table_of_their_own(spark, sf001, tmp_path):
+    tagged = queries.quarantine_bad_trips(spark, sf001)
+    store = TableStore(spark, str(tmp_path / "checked"))
+    assert pipeline.write_quarantine(store, tagged).count() == tagged.count()
+    assert store.read("silver", "trips_clean").where("reason is not null").count() == 0
+    assert store.read("silver", "trips_quarantined").where("reason is null").count() == 0 < store.read("silver", "trips_quarantined").count()
