@@ -50,6 +50,11 @@ def read_current(store: TableStore, name: str = "trips_current") -> DataFrame:
     return typed(latest_records(store.read_all("silver", name)))
 
 
+def fold_batches(store: TableStore, name: str = "trips_current") -> None:
+    """Gather all merged batches in one table version, so that reading does not slow down with their number."""
+    store.fold("silver", name, latest_records)
+
+
 def _micros(t: dt.datetime) -> int:
     """Microseconds since the epoch."""
     aware = t if t.tzinfo else t.replace(tzinfo=dt.timezone.utc)

@@ -20,8 +20,8 @@ from velomart.functions import (
 from velomart.operators.dedupe import latest_per_key
 
 
-def silver_trips(bronze: DataFrame, keep_landed_at: bool = False) -> DataFrame:
-    """Both day-first timestamps parsed, ``rider_id`` to a 32-bit integer; ids and type unchanged."""
+def silver_trips(bronze: DataFrame, keep_landed_at: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Both day-first timestamps parsed, ``rider_id`` to a 32-bit integer; ids, type and the columns to ``keep`` unchanged."""
     cols = [
         F.col("trip_id"),
         F.col("rideable_type"),
@@ -33,7 +33,7 @@ def silver_trips(bronze: DataFrame, keep_landed_at: bool = False) -> DataFrame:
     ]
     if keep_landed_at:
         cols.append(F.col("landed_at"))
-    return bronze.select(*cols)
+    return bronze.select(*cols, *keep)
 
 
 def silver_stations(bronze: DataFrame, keep_landed_at: bool = False) -> DataFrame:

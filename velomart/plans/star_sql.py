@@ -56,6 +56,11 @@ def _typed_trips(src: str, landed: bool) -> str:
             f"start_station_id, end_station_id, {_int('rider_id')} AS rider_id{extra} FROM {src}")
 
 
+def typed_trips_sql(src: str) -> str:
+    """The statement that types the raw trip records of ``src``, ``landed_at`` kept in UTC."""
+    return _typed_trips(src, True)
+
+
 DURATION = "CAST(trunc((epoch({e}) - epoch({s})) / 60.0) AS INTEGER)"
 
 SILVER_CTES = f"""

@@ -343,6 +343,21 @@ def incremental_trip_load(spark: SparkSession, folder: str, windows: int = 6) ->
     return read_loaded(store)
 
 
+def incremental_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring a stored star up to date with the records of each calendar quarter, oldest first; its facts."""
+    from pyspark.sql import functions as F
+
+    from velomart.plans.star_refresh import merge_trips, read_facts
+
+    trips = raw(spark, folder, "trips")
+    store = _scratch_store(spark, "star")
+    quarter = F.trunc("landed_at", "quarter")
+    for (start,) in trips.select(quarter).distinct().orderBy(quarter).collect():
+        since, until = F.lit(start).cast("timestamp"), F.add_months(F.lit(start), 3).cast("timestamp")
+        merge_trips(store, trips.where((F.col("landed_at") >= since) & (F.col("landed_at") < until)), start)
+    return read_facts(store)
+
+
 # --- models
 
 

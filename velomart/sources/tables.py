@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,6 +23,10 @@ from pyspark.sql.types import StructType
 from velomart.operators.checks import schema_matches, schema_text
 
 
+#: How the name of a version ends that holds all batches before it.
+_FOLDED = "-folded"
+
+
 class SchemaMismatch(ValueError):
     """A DataFrame's schema differs from the declaration of the table it is written to."""
 
@@ -72,9 +77,29 @@ class TableStore:
         """The newest complete version."""
         return self._load(layer, name, self.versions(layer, name)[-1:])
 
+    def _batches(self, layer: str, name: str) -> list[str]:
+        """All complete versions from the latest folded one on."""
+        versions = self.versions(layer, name)
+        folded = [i for i, version in enumerate(versions) if version.endswith(_FOLDED)]
+        return versions[folded[-1]:] if folded else versions
+
     def read_all(self, layer: str, name: str) -> DataFrame:
         """The rows of all complete versions together, for tables that grow by appended batches."""
-        return self._load(layer, name, self.versions(layer, name))
+        return self._load(layer, name, self._batches(layer, name))
+
+    def fold(self, layer: str, name: str, reduce: Callable[[DataFrame], DataFrame]) -> str | None:
+        """Store what ``reduce`` makes of all batches so far as one version, from which ``read_all`` starts.
+
+        Returns its path, or None where there is no more than one version to read.  It
+        stands in order right after the last batch that it holds, so batches begun later
+        add to it.  Run it while no batch is being written.
+        """
+        batches = self._batches(layer, name)
+        if len(batches) < 2:
+            return None
+        target = batches[-1].removesuffix(_FOLDED) + _FOLDED
+        reduce(self._load(layer, name, batches)).write.format(self.fmt).mode("errorifexists").save(target)
+        return target
 
     def write(self, df: DataFrame, layer: str, name: str, schema: StructType | None = None,
               tag: int | None = None, partition_by: tuple[str, ...] = ()) -> str:
