@@ -1,6 +1,8 @@
 """How the jobs are planned, where a plan decides whether they can grow."""
 
 from velomart import queries as q
+from velomart.plans.release import open_trip_data
+from velomart.plans.warehouse import current
 
 
 def test_facts_do_not_meet_by_bike_type(spark, sf001):
@@ -12,3 +14,8 @@ def test_facts_do_not_meet_by_bike_type(spark, sf001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "BroadcastHashJoin [rideable_type" in plan and "SortMergeJoin [rideable_type" not in plan
+
+
+def test_open_data_groups_trips_once(spark, sf001):
+    plan = open_trip_data(current(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan  # only stored groups are left to read

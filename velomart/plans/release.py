@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from velomart.functions import duration_minutes
 from velomart.plans.star_sql import statement
+from velomart.session import staged
 from velomart.sources.tables import TableStore
 
 #: Riders that a published group has at least.
@@ -23,19 +24,22 @@ def open_trip_data(current: DataFrame, least: int = LEAST_RIDERS) -> DataFrame:
     per rider and route first, so a busy station or month is no burden.
     """
     minutes = duration_minutes("started_at", "ended_at")
-    left = current.where("rider_id is not null and started_at is not null").groupBy(
+    left = staged(current.where("rider_id is not null and started_at is not null").groupBy(
         F.trunc("started_at", "month").alias("month"), "start_station_id", "end_station_id", "rider_id").agg(
-        F.count("*").alias("trips"), F.sum(minutes).alias("minutes"), F.count(minutes).alias("timed"))
+        F.count("*").alias("trips"), F.sum(minutes).alias("minutes"), F.count(minutes).alias("timed")), "open-trips")
     published = None
     for level, stations in LEVELS.items():
         keys = ["month", *stations]
         named = left.dropna(subset=list(stations)) if stations else left
-        groups = named.groupBy(*keys, "rider_id").agg(*(F.sum(c).alias(c) for c in ("trips", "minutes", "timed"))) \
-            .groupBy(*keys).agg(F.count("*").alias("riders"), *(F.sum(c).alias(c) for c in ("trips", "minutes", "timed"))).where(F.col("riders") >= least)
+        if level != "route":  # whose rows are one for each rider as they are
+            named = named.groupBy(*keys, "rider_id").agg(*(F.sum(c).alias(c) for c in ("trips", "minutes", "timed")))
+        groups = staged(named.groupBy(*keys).agg(F.count("*").alias("riders"), *(F.sum(c).alias(c) for c in ("trips", "minutes", "timed")))
+                        .where(F.col("riders") >= least), "open-groups")
         names = [F.col(c) if c in stations else F.lit(None).cast("string").alias(c) for c in ("start_station_id", "end_station_id")]
         rows = groups.select(F.lit(level).alias("level"), "month", *names, "trips", F.try_divide("minutes", "timed").alias("average_trip_duration"))
         published = rows if published is None else published.unionByName(rows)
-        left = left.join(groups.select(*keys), keys, "left_anti")
+        if stations:
+            left = staged(left.join(groups.select(*keys), keys, "left_anti"), "open-trips")
     return published
 
 
