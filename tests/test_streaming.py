@@ -44,6 +44,19 @@ def test_stream_survives_restart_retracts_corrections_and_can_start_anew(spark,
         assert_same_rows(streams.read_totals(spark, folder, streams.RIDER_DAYS), DAILY_SQL, sf001)
 
 
+def test_a_repeated_batch_adds_nothing_and_trips_need_no_state(spark, sf001, tmp_path):
+    trips = read_raw(spark, sf001, "trips").select(*RAW_TRIP_COLUMNS)
+    src, folder = str(tmp_path / "src"), str(tmp_path / "stream")
+    trips.repartitionByRange(2, "landed_at").write.parquet(src)
+    query = streams.run_trip_changes(_stream(spark, src, trips.schema), folder)
+    assert not query.lastProgress["stateOperators"]
+    for name in ("1", ".1.crc"):  # as if the stream had stopped before it noted that the batch was done
+        (tmp_path / "stream" / "changes-progress" / "commits" / name).unlink(missing_ok=True)
+    streams.run_trip_changes(_stream(spark, src, trips.schema), folder)
+    streams.run_totals(spark, folder, streams.STATION_HOURS)
+    assert_same_rows(streams.read_totals(spark, folder, streams.STATION_HOURS), HOURLY_SQL, sf001)
+
+
 def test_late_alerts_stream(spark, sf001, tmp_path):
     trips = read_raw(spark, sf001, "trips").select(*RAW_TRIP_COLUMNS)
     src = str(tmp_path / "src")

@@ -1,65 +1,54 @@
 """Streaming trip jobs: current trips, trips per station and hour, minutes per rider and day,
 and late-arrival alerts.
 
-One stateful stream remembers the current record of every trip in Spark's state store and
-emits signed changes: +1 for a record that now counts, -1 for the one it replaces.  Spark's
-file sink stores them exactly once.  Running totals are streams over these changes, whose
-sums lie in the state store too, so a correction retracts what the trip had added before
-and a record of any lateness still reaches its hour or day.
+One stream merges every micro-batch into the stored current trips and keeps what changes,
+exactly once: +1 for a record that now counts, -1 for the one it replaces.  Running totals
+are streams over these changes, whose sums lie in Spark's state store, so a correction
+retracts what the trip had added before and a record of any lateness still reaches its
+hour or day.
 
 Progress, state, changes and totals of a stream lie together in its folder.  A stopped
 stream goes on from there; a new folder starts anew from all that the source replays.
-With many trips, keep the state on disk: set ``spark.sql.streaming.stateStore.providerClass``
+With many stations or riders, keep the state on disk: set ``spark.sql.streaming.stateStore.providerClass``
 to Spark's RocksDB provider.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterator
-from itertools import chain
+import uuid
+from collections.abc import Callable
 from typing import NamedTuple
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velomart.functions import duration_minutes, hours_between, parse_day_first_timestamp, parse_int32
+from velomart.operators.joins import rows_with_keys
 from velomart.plans.incremental import latest_records, typed
 from velomart.plans.silver import TRIP_VERSION_ORDER, silver_trips
+from velomart.session import staged
 
-#: A record travels as one JSON array of its fields in TRIP_VERSION_ORDER, which spares a column for each per trip.
-_CHANGE = "trip_id string, sign long, record string"
+#: A change: the trip, +1 or -1, and the raw record that it adds or takes away.
+_CHANGE = "trip_id string, sign int, landed_at timestamp, " + ", ".join(f"{c} string" for c in TRIP_VERSION_ORDER[1:])
 
 
-def _order(record: str) -> tuple:
-    """Later landed is greater, then greater text by code point, NULL lowest."""
-    landed, *texts = json.loads(record)
-    return int(landed), *((text is not None, text or "") for text in texts)
+def _changes(folder: str) -> str:
+    return f"{folder}/changes/*"
 
 
-def _replace(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Keep a trip's greatest record; yield it and the record it replaces when it changes."""
-    stored = list(state.get) if state.exists else []
-    best = max(chain(stored, chain.from_iterable(frame["record"] for frame in frames)), key=_order)
-    if [best] != stored:
-        state.update((best,))
-        yield pd.DataFrame({"trip_id": key[0], "sign": [1, -1][:1 + len(stored)], "record": [best, *stored]})
-
-
-def trip_changes(raw_stream: DataFrame) -> DataFrame:
-    """Signed changes of the current trips from a stream of raw trip records."""
-    landed = F.unix_micros("landed_at").cast("string")
-    records = raw_stream.select("trip_id", F.to_json(F.array(landed, *TRIP_VERSION_ORDER[1:])).alias("record"))
-    return records.groupBy("trip_id").applyInPandasWithState(_replace, _CHANGE, "record string", "append", "NoTimeout")
-
-
-def _unpacked(changes: DataFrame) -> DataFrame:
-    """Changes with the fields of their raw records as columns."""
-    fields = F.from_json("record", "array<string>")
-    return changes.withColumn("_fields", fields).select(
-        "trip_id", "sign", F.timestamp_micros(F.col("_fields")[0].cast("long")).alias("landed_at"),
-        *(F.col("_fields")[i].alias(c) for i, c in enumerate(TRIP_VERSION_ORDER) if i))
+def _signed(new: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Changes that the latest records of a micro-batch make to the ``stored`` ones."""
+    record = F.struct(*TRIP_VERSION_ORDER)
+    added = F.struct(F.lit(1).alias("sign"), F.col("_new").alias("record"))
+    taken = F.struct(F.lit(-1).alias("sign"), F.col("_old").alias("record"))
+    new = new.select("trip_id", record.alias("_new"))
+    if stored is None:
+        changes = new.select("trip_id", added.alias("_change"))
+    else:
+        old = latest_records(rows_with_keys(stored, new, "trip_id")).select("trip_id", record.alias("_old"))
+        both = F.when(F.col("_old").isNull(), F.array(added)).otherwise(F.array(added, taken))
+        changes = new.join(old, "trip_id", "left").where("_old is null or _new > _old").select("trip_id", F.explode(both).alias("_change"))
+    return changes.select("trip_id", "_change.sign", "_change.record.*")
 
 
 class RunningTotals(NamedTuple):
@@ -73,7 +62,7 @@ class RunningTotals(NamedTuple):
 
 def _station_hours(changes: DataFrame) -> DataFrame:
     hour = F.window(parse_day_first_timestamp("started_at"), "1 hour")
-    return changes.select("start_station_id", hour.alias("_hour"), F.col("sign").alias("trips")) \
+    return changes.select("start_station_id", hour.alias("_hour"), F.col("sign").cast("long").alias("trips")) \
         .select("start_station_id", F.col("_hour.start").alias("window_start"), F.col("_hour.end").alias("window_end"), "trips")
 
 
@@ -81,7 +70,7 @@ def _rider_days(changes: DataFrame) -> DataFrame:
     started, ended = (parse_day_first_timestamp(c) for c in ("started_at", "ended_at"))
     minutes = F.coalesce(duration_minutes(started, ended).cast("long"), F.lit(0))
     return changes.select(parse_int32("rider_id").alias("rider_id"), F.to_date(started).alias("ride_date"),
-                          F.col("sign").alias("trips"), (minutes * F.col("sign")).alias("minutes"))
+                          F.col("sign").cast("long").alias("trips"), (minutes * F.col("sign")).alias("minutes"))
 
 
 #: Trips started per station and clock hour.
@@ -101,9 +90,25 @@ def _trigger(writer, available_now: bool):
 
 
 def run_trip_changes(raw_stream: DataFrame, folder: str, available_now: bool = True):
-    """Keep current trips from ``raw_stream``; with ``available_now``, up to the records there are."""
-    writer = trip_changes(raw_stream).writeStream.format("parquet").outputMode("append") \
-        .option("path", f"{folder}/changes").option("checkpointLocation", f"{folder}/changes-progress")
+    """Keep current trips from ``raw_stream``; with ``available_now``, up to the records there are.
+
+    The changes of a micro-batch appear at once, when their finished folder gets its name.
+    A batch that is repeated after a stop finds them there and adds nothing.
+    """
+    def merge(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        target, made = path(f"{folder}/changes/{epoch:012d}"), path(f"{folder}/unfinished/{uuid.uuid4().hex}")
+        files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if files.exists(target):
+            return
+        stored = spark.read.schema(_CHANGE).parquet(_changes(folder)).where("sign = 1") if files.exists(target.getParent()) else None
+        _signed(staged(latest_records(batch), "trip-batch"), stored).write.parquet(made.toString())
+        files.mkdirs(target.getParent())
+        if not files.rename(made, target):
+            raise OSError(f"cannot name {target}")
+
+    writer = raw_stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{folder}/changes-progress")
     return _finish(_trigger(writer, available_now).start(), available_now)
 
 
@@ -116,7 +121,7 @@ def run_totals(spark: SparkSession, folder: str, totals: RunningTotals, availabl
     def append(batch: DataFrame, epoch: int) -> None:
         batch.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("append").parquet(f"{folder}/{totals.name}")
 
-    rows = totals.project(_unpacked(spark.readStream.schema(_CHANGE).parquet(f"{folder}/changes"))).dropna(subset=list(totals.keys))
+    rows = totals.project(spark.readStream.schema(_CHANGE).parquet(_changes(folder))).dropna(subset=list(totals.keys))
     sums = rows.groupBy(*totals.keys).agg(*(F.sum(m).alias(m) for m in totals.measures))
     writer = sums.writeStream.outputMode("update").foreachBatch(append) \
         .option("checkpointLocation", f"{folder}/{totals.name}-progress")
@@ -125,8 +130,8 @@ def run_totals(spark: SparkSession, folder: str, totals: RunningTotals, availabl
 
 def read_current_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Silver view of the streamed current trips, one row per trip id."""
-    counted = spark.read.schema(_CHANGE).parquet(f"{folder}/changes").where("sign = 1")
-    return typed(latest_records(_unpacked(counted)))
+    counted = spark.read.schema(_CHANGE).parquet(_changes(folder)).where("sign = 1")
+    return typed(latest_records(counted))
 
 
 def read_totals(spark: SparkSession, folder: str, totals: RunningTotals) -> DataFrame:
