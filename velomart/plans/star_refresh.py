@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from velomart.functions import duration_minutes, time_of_day
 from velomart.operators.dedupe import latest_per_key
-from velomart.operators.joins import lookup_key
+from velomart.operators.joins import lookup_key, rows_with_keys
 from velomart.operators.keys import dense_keys
 from velomart.plans.silver import TRIP_VERSION_ORDER, silver_trips
 from velomart.plans.star_sql import DURATION, statement, typed_trips_sql
@@ -83,7 +83,7 @@ def merge_trips(store: TableStore, records: DataFrame, load: dt.date) -> None:
     latest = latest_per_key(records.select("trip_id", *TRIP_VERSION_ORDER), "trip_id", TRIP_VERSION_ORDER)
     record = latest.select("trip_id", F.struct(*TRIP_VERSION_ORDER).alias("record"))
     if store.exists(LAYER, FACTS):
-        touched = store.read_all(LAYER, FACTS).join(record.select("trip_id"), "trip_id", "left_semi")
+        touched = rows_with_keys(store.read_all(LAYER, FACTS), records, "trip_id")
         stored = latest_per_key(touched, "trip_id", ["record"]).select(
             "trip_id", F.col("record").alias("_record"), F.struct(*_MEASURES).alias("_measures"), F.col("changed_in").alias("_changed_in"))
         record = record.join(stored, "trip_id", "left").where("_record is null or record > _record")
