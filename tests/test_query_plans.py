@@ -22,6 +22,11 @@ def test_open_data_groups_trips_once(spark, sf001):
     assert "Exchange" not in plan  # only stored groups are left to read
 
 
+def test_trip_lengths_are_predicted_from_stored_features(spark, sf001):
+    plan = q.trip_duration_model(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan  # else every pass of the model's training repeats them
+
+
 def test_wanted_rows_are_found_without_a_shuffle_of_the_others(spark):
     rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "key string, value int")
     found = rows_with_keys(rows, spark.createDataFrame([("a",), ("a",), ("c",)], "key string"), "key")
