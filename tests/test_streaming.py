@@ -57,6 +57,12 @@ def test_a_repeated_batch_adds_nothing_and_trips_need_no_state(spark, sf001, tmp
     assert_same_rows(streams.read_totals(spark, folder, streams.STATION_HOURS), HOURLY_SQL, sf001)
 
 
+def test_hourly_totals_parse_a_start_only_a_few_times(spark, sf001):
+    changes = read_raw(spark, sf001, "trips").withColumn("sign", F.length("trip_id"))
+    rows = streams.STATION_HOURS.project(changes).dropna(subset=list(streams.STATION_HOURS.keys))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("gettimestamp") <= 6
+
+
 def test_late_alerts_stream(spark, sf001, tmp_path):
     trips = read_raw(spark, sf001, "trips").select(*RAW_TRIP_COLUMNS)
     src = str(tmp_path / "src")

@@ -61,9 +61,9 @@ class RunningTotals(NamedTuple):
 
 
 def _station_hours(changes: DataFrame) -> DataFrame:
-    hour = F.window(parse_day_first_timestamp("started_at"), "1 hour")
-    return changes.select("start_station_id", hour.alias("_hour"), F.col("sign").cast("long").alias("trips")) \
-        .select("start_station_id", F.col("_hour.start").alias("window_start"), F.col("_hour.end").alias("window_end"), "trips")
+    hour = F.date_trunc("hour", parse_day_first_timestamp("started_at"))  # F.window would parse the text many times over
+    return changes.select("start_station_id", hour.alias("window_start"), (hour + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                          F.col("sign").cast("long").alias("trips"))
 
 
 def _rider_days(changes: DataFrame) -> DataFrame:
