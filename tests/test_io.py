@@ -50,6 +50,16 @@ def test_zipped_csv_reads_every_archive_and_skips_blank_lines(spark, tmp_path):
     assert sorted((tuple(r) for r in df.collect()), key=str) == EXPECTED
 
 
+def test_zipped_csv_goes_to_spark_by_columns_whatever_the_number_of_fields(spark, tmp_path):
+    with zipfile.ZipFile(tmp_path / "a.zip", "w") as z:
+        z.writestr("a.csv", 'a,"b, ""c""",,d\n\n""\nshort\n1,2,3,4,5,6,7,8,9\n')
+        z.writestr("empty.csv", "")
+    df = scan_zipped_csv(spark, str(tmp_path / "*.zip"), BRONZE["trips"])
+    assert "MapInArrow" in df._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, df.collect())) == [
+        ("1", "2", "3", "4", "5", "6", "7"), ("a", 'b, "c"', None, "d", None, None, None), ("short", *[None] * 6)]
+
+
 def test_zipped_csv_refuses_typed_schema(spark, tmp_path):
     with pytest.raises(ValueError):
         scan_zipped_csv(spark, str(tmp_path / "*.zip"), SILVER["trips"])
