@@ -1,3 +1,5 @@
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from oracle import assert_same_rows
@@ -57,6 +59,28 @@ def test_a_repeated_batch_adds_nothing_and_trips_need_no_state(spark, sf001, tmp
     assert_same_rows(streams.read_totals(spark, folder, streams.STATION_HOURS), HOURLY_SQL, sf001)
 
 
+def test_only_trips_with_several_records_are_compared(spark, tmp_path, monkeypatch):
+    def landed(day, *records):
+        rows = [(trip, "classic", f"01/02/2023 08:{minute}", "01/02/2023 09:00", "s", "t", "7", dt.datetime(2023, 2, day)) for trip, minute in records]
+        types = ", ".join(f"{c} {'timestamp' if c == 'landed_at' else 'string'}" for c in RAW_TRIP_COLUMNS)
+        return spark.createDataFrame(rows, types).coalesce(1)
+
+    compared, latest = [], streams.latest_records
+
+    def watched(records):
+        compared.append({r.trip_id for r in records.select("trip_id").collect()})
+        return latest(records)
+
+    monkeypatch.setattr(streams, "latest_records", watched)
+    src, folder = str(tmp_path / "src"), str(tmp_path / "stream")
+    for batch in (landed(2, ("a", 10), ("b", 10), ("b", 20), ("c", 10), (None, 10)), landed(3, ("a", 30), ("d", 10), (None, 30))):
+        batch.write.mode("append").parquet(src)
+        streams.run_trip_changes(_stream(spark, src, batch.schema), folder)
+    current = {r.trip_id: r.started_at.minute for r in streams.read_current_trips(spark, folder).collect()}
+    assert current == {"a": 30, "b": 20, "c": 10, "d": 10, None: 30}
+    assert compared == [{"b"}, {"a", None}, {"a", None}, {"a", None}]  # the first batch; stored and new ones of the second; the reader's
+
+
 def test_hourly_totals_parse_a_start_only_a_few_times(spark, sf001):
     changes = read_raw(spark, sf001, "trips").withColumn("sign", F.length("trip_id"))
     rows = streams.STATION_HOURS.project(changes).dropna(subset=list(streams.STATION_HOURS.keys))

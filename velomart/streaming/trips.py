@@ -23,8 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velomart.functions import duration_minutes, hours_between, parse_day_first_timestamp, parse_int32
-from velomart.operators.joins import rows_with_keys
-from velomart.plans.incremental import latest_records, typed
+from velomart.plans.incremental import RAW_TRIP_COLUMNS, latest_records, typed
 from velomart.plans.silver import TRIP_VERSION_ORDER, silver_trips
 from velomart.session import staged
 
@@ -36,19 +35,49 @@ def _changes(folder: str) -> str:
     return f"{folder}/changes/*"
 
 
-def _signed(new: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Changes that the latest records of a micro-batch make to the ``stored`` ones."""
+def _trip_hashes(records: DataFrame) -> DataFrame:
+    return records.select(F.xxhash64("trip_id").alias("_trip_hash"))
+
+
+def _by_hash(records: DataFrame, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``records`` whose trips are not among ``hashes``, and the others."""
+    hashed = records.withColumn("_trip_hash", F.xxhash64("trip_id"))
+    return tuple(hashed.join(hashes, "_trip_hash", how).drop("_trip_hash") for how in ("left_anti", "left_semi"))
+
+
+def _repeated(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Hashes of the trips that have several records in a micro-batch, or one there and one among the ``stored``."""
+    counted = _trip_hashes(batch).groupBy("_trip_hash").count()
+    if stored is None:
+        repeated = counted.where("count > 1").select("_trip_hash")
+    else:
+        known = _trip_hashes(stored).withColumn("_known", F.lit(True))
+        small = counted.hint("shuffle_hash")  # else every micro-batch would sort all stored hashes
+        repeated = small.join(known, "_trip_hash", "left").where("count > 1 or _known").select("_trip_hash").distinct()
+    return staged(repeated, "repeated-trips")
+
+
+def _signed(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Changes that the records of a micro-batch make to the ``stored`` ones.
+
+    Most trips have a single record, which is added as it is.  Only the records of the
+    others are shuffled and compared.
+    """
+    repeated = _repeated(batch, stored)
+    single, several = _by_hash(batch, repeated)
     record = F.struct(*TRIP_VERSION_ORDER)
     added = F.struct(F.lit(1).alias("sign"), F.col("_new").alias("record"))
     taken = F.struct(F.lit(-1).alias("sign"), F.col("_old").alias("record"))
-    new = new.select("trip_id", record.alias("_new"))
+    new = latest_records(several).select("trip_id", record.alias("_new"))
     if stored is None:
         changes = new.select("trip_id", added.alias("_change"))
     else:
-        old = latest_records(rows_with_keys(stored, new, "trip_id")).select("trip_id", record.alias("_old"))
+        old = latest_records(_by_hash(stored, repeated)[1]).select(F.col("trip_id").alias("_old_id"), record.alias("_old"))
         both = F.when(F.col("_old").isNull(), F.array(added)).otherwise(F.array(added, taken))
-        changes = new.join(old, "trip_id", "left").where("_old is null or _new > _old").select("trip_id", F.explode(both).alias("_change"))
-    return changes.select("trip_id", "_change.sign", "_change.record.*")
+        changes = new.join(old, F.col("trip_id").eqNullSafe(F.col("_old_id")), "left").where("_old is null or _new > _old") \
+            .select("trip_id", F.explode(both).alias("_change"))
+    return single.select("trip_id", F.lit(1).alias("sign"), *TRIP_VERSION_ORDER) \
+        .unionByName(changes.select("trip_id", "_change.sign", "_change.record.*"))
 
 
 class RunningTotals(NamedTuple):
@@ -93,7 +122,8 @@ def run_trip_changes(raw_stream: DataFrame, folder: str, available_now: bool = T
     """Keep current trips from ``raw_stream``; with ``available_now``, up to the records there are.
 
     The changes of a micro-batch appear at once, when their finished folder gets its name.
-    A batch that is repeated after a stop finds them there and adds nothing.
+    A batch that is repeated after a stop finds them there and adds nothing.  The records
+    of a batch are read several times, so ``raw_stream`` must give the same ones each time.
     """
     def merge(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
@@ -103,7 +133,7 @@ def run_trip_changes(raw_stream: DataFrame, folder: str, available_now: bool = T
         if files.exists(target):
             return
         stored = spark.read.schema(_CHANGE).parquet(_changes(folder)).where("sign = 1") if files.exists(target.getParent()) else None
-        _signed(staged(latest_records(batch), "trip-batch"), stored).write.parquet(made.toString())
+        _signed(batch, stored).write.parquet(made.toString())
         files.mkdirs(target.getParent())
         if not files.rename(made, target):
             raise OSError(f"cannot name {target}")
@@ -129,9 +159,14 @@ def run_totals(spark: SparkSession, folder: str, totals: RunningTotals, availabl
 
 
 def read_current_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver view of the streamed current trips, one row per trip id."""
-    counted = spark.read.schema(_CHANGE).parquet(_changes(folder)).where("sign = 1")
-    return typed(latest_records(counted))
+    """Silver view of the streamed current trips, one row per trip id.
+
+    A trip that no change has taken away was added once, so only the others are compared.
+    """
+    changes = spark.read.schema(_CHANGE).parquet(_changes(folder))
+    replaced = staged(_trip_hashes(changes.where("sign = -1")).distinct(), "replaced-trips")
+    single, several = _by_hash(changes.where("sign = 1").select(*RAW_TRIP_COLUMNS), replaced)
+    return typed(single.unionByName(latest_records(several)))
 
 
 def read_totals(spark: SparkSession, folder: str, totals: RunningTotals) -> DataFrame:
